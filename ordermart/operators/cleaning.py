@@ -115,3 +115,59 @@ def valid_payments(raw_payments: DataFrame) -> DataFrame:
         F.col("order_id").alias("raw_order_id"),
         "payment_sequential", "payment_type", "payment_installments", "payment_value",
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used to test the operators above.
+_TS = "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') " \
+      "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+CLEAN_ORDERS_SQL = f"""
+WITH kept AS (
+  SELECT trim(order_id, ' ') AS order_id, trim(customer_id, ' ') AS customer_id,
+         upper(trim(order_status, ' ')) AS order_status,
+         {_TS.format(c="order_purchase_timestamp")} AS order_purchase_timestamp,
+         {_TS.format(c="order_approved_at")} AS order_approved_at,
+         {_TS.format(c="order_delivered_carrier_date")} AS order_delivered_carrier_date,
+         {_TS.format(c="order_delivered_customer_date")} AS order_delivered_customer_date,
+         {_TS.format(c="order_estimated_delivery_date")} AS order_estimated_delivery_date,
+         _loaded_at AS raw_loaded_at
+  FROM raw_orders
+  WHERE coalesce(trim(order_id, ' '), '') <> '' AND coalesce(trim(customer_id, ' '), '') <> ''
+    AND coalesce(trim(order_purchase_timestamp, ' '), '') <> ''
+)
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       CAST(date_trunc('day', order_purchase_timestamp) AS TIMESTAMP) AS order_date,
+       CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS order_month,
+       CAST(date_trunc('year', order_purchase_timestamp) AS TIMESTAMP) AS order_year,
+       coalesce(order_delivered_customer_date <= order_estimated_delivery_date, false)
+         AS delivered_on_time,
+       CAST(date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                      CAST(order_delivered_customer_date AS DATE)) AS BIGINT) AS delivery_days,
+       CAST(date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_approved_at AS DATE)) * 24
+            + hour(order_approved_at) - hour(order_purchase_timestamp) AS BIGINT) AS approval_lag_hours,
+       raw_loaded_at
+FROM kept
+"""
+
+UNUSABLE_ORDERS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN coalesce(trim(order_id, ' '), '') = '' THEN 'order_id'
+                 WHEN coalesce(trim(customer_id, ' '), '') = '' THEN 'customer_id'
+                 WHEN coalesce(trim(order_purchase_timestamp, ' '), '') = '' THEN 'purchase_time'
+            END AS reason
+  FROM raw_orders) WHERE reason IS NOT NULL
+"""
+
+CLEAN_CUSTOMERS_SQL = """
+SELECT trim(customer_id, ' ') AS customer_id, trim(customer_unique_id, ' ') AS customer_unique_id,
+       trim(customer_city, ' ') AS customer_city, upper(trim(customer_state, ' ')) AS customer_state,
+       trim(customer_zip_code, ' ') AS customer_zip_code
+FROM raw_customers WHERE customer_id IS NOT NULL
+"""
+
+VALID_PAYMENTS_SQL = """
+SELECT trim(order_id, ' ') AS order_id, order_id AS raw_order_id, payment_sequential, payment_type,
+       payment_installments, payment_value
+FROM raw_payments WHERE order_id IS NOT NULL AND payment_value > 0
+"""

@@ -27,3 +27,21 @@ def order_payments(raw_payments: DataFrame) -> DataFrame:
         F.count_distinct("payment_type").alias("payment_methods_used"),
         F.max(F.when(F.col("_is_top"), F.col("payment_type"))).alias("primary_payment_type"),
     )
+
+
+# Reference SQL (DuckDB): the largest payment of each untrimmed id as a correlated subquery.
+ORDER_PAYMENTS_SQL = """
+WITH v AS (
+  SELECT trim(order_id, ' ') AS order_id, order_id AS raw_order_id, payment_type,
+         payment_installments, payment_value
+  FROM raw_payments WHERE order_id IS NOT NULL AND payment_value > 0
+)
+SELECT order_id,
+       CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DOUBLE) AS total_payment_value,
+       max(payment_installments) AS max_installments,
+       CAST(count(DISTINCT payment_type) AS BIGINT) AS payment_methods_used,
+       max(CASE WHEN payment_value = (SELECT max(p.payment_value) FROM raw_payments p
+                                      WHERE p.order_id = v.raw_order_id)
+                THEN payment_type END) AS primary_payment_type
+FROM v GROUP BY order_id
+"""

@@ -118,3 +118,53 @@ def approx_rfm_scores(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
     return out.withColumn("rfm_total_score",
                           F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score"))
+
+
+# Reference SQL (DuckDB).  {staged} is the staged-orders query, {as_of} a timestamp literal.
+RFM_VALUES_SQL = """
+WITH s AS ({staged}),
+pop AS (SELECT * FROM s WHERE order_status = 'DELIVERED' AND order_value > 0
+        AND order_purchase_timestamp IS NOT NULL)
+SELECT customer_unique_id, customer_state, customer_city,
+       CAST(date_diff('day', CAST(max(order_purchase_timestamp) AS DATE),
+                      CAST(TIMESTAMP '{as_of}' AS DATE)) AS BIGINT) AS recency_days,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS frequency_orders,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) AS monetary_total,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS monetary_avg,
+       min(order_purchase_timestamp) AS first_order_date,
+       max(order_purchase_timestamp) AS last_order_date,
+       CAST(date_diff('day', CAST(min(order_purchase_timestamp) AS DATE),
+                      CAST(max(order_purchase_timestamp) AS DATE)) AS BIGINT) AS customer_lifespan_days,
+       ((2000 * count(*) FILTER (WHERE delivered_on_time) + count(*)) // (2 * count(*))) / 10.0
+         AS on_time_delivery_rate,
+       avg(delivery_days) AS avg_delivery_days,
+       CAST(count(DISTINCT primary_payment_type) AS BIGINT) AS payment_types_used
+FROM pop GROUP BY customer_unique_id, customer_state, customer_city
+"""
+
+_TIE = "customer_unique_id ASC NULLS LAST, customer_state ASC NULLS LAST, customer_city ASC NULLS LAST"
+
+RFM_SCORES_SQL = """
+WITH v AS (""" + RFM_VALUES_SQL + """),
+sc AS (
+  SELECT *, CAST(6 - ntile(5) OVER (ORDER BY recency_days, """ + _TIE + """) AS BIGINT) AS recency_score,
+         CAST(ntile(5) OVER (ORDER BY frequency_orders, """ + _TIE + """) AS BIGINT) AS frequency_score,
+         CAST(ntile(5) OVER (ORDER BY monetary_total, """ + _TIE + """) AS BIGINT) AS monetary_score
+  FROM v)
+SELECT *, recency_score + frequency_score + monetary_score AS rfm_total_score FROM sc
+"""
+
+RFM_SEGMENTS_SQL = """
+WITH sc AS (""" + RFM_SCORES_SQL + """)
+SELECT *, CASE
+  WHEN recency_score >= 4 AND frequency_score >= 4 AND monetary_score >= 4 THEN 'CHAMPION'
+  WHEN frequency_score >= 4 AND monetary_score >= 3 THEN 'LOYAL_CUSTOMER'
+  WHEN recency_score >= 4 AND frequency_score BETWEEN 2 AND 3 THEN 'POTENTIAL_LOYALIST'
+  WHEN recency_score >= 4 AND frequency_score <= 2 THEN 'RECENT_CUSTOMER'
+  WHEN recency_score <= 2 AND frequency_score >= 3 THEN 'AT_RISK'
+  WHEN recency_score <= 2 AND monetary_score >= 4 THEN 'CANNOT_LOSE'
+  WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'HIBERNATING'
+  WHEN recency_score >= 3 AND monetary_score <= 2 THEN 'PROMISING'
+  ELSE 'NEEDS_ATTENTION' END AS customer_segment
+FROM sc
+"""

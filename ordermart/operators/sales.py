@@ -92,3 +92,24 @@ def approx_unique_customers(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"),
         F.approx_count_distinct("customer_unique_id", rsd).alias("approx_unique_customers"),
     )
+
+
+# Reference SQL (DuckDB).  {staged} is the staged-orders query.
+SALES_BY_STATE_MONTH_SQL = """
+WITH s AS ({staged}), d AS (SELECT * FROM s WHERE order_status = 'DELIVERED')
+SELECT customer_state, order_month, order_year,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS unique_customers,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_order_value,
+       median(CAST(CAST(order_value AS DECIMAL(18,2)) * 100 AS BIGINT)) / 100.0 AS median_order_value,
+       CAST(count(*) FILTER (WHERE order_value_tier = 'HIGH_VALUE') AS BIGINT) AS high_value_orders,
+       CAST(count(*) FILTER (WHERE order_value_tier = 'MEDIUM_VALUE') AS BIGINT) AS medium_value_orders,
+       CAST(count(*) FILTER (WHERE order_value_tier = 'LOW_VALUE') AS BIGINT) AS low_value_orders,
+       ((2000 * count(*) FILTER (WHERE delivered_on_time) + count(*)) // (2 * count(*))) / 10.0
+         AS on_time_delivery_pct,
+       avg(delivery_days) AS avg_delivery_days,
+       CAST(count(*) FILTER (WHERE primary_payment_type = 'credit_card') AS BIGINT) AS credit_card_orders,
+       CAST(count(*) FILTER (WHERE primary_payment_type = 'boleto') AS BIGINT) AS boleto_orders
+FROM d GROUP BY customer_state, order_month, order_year
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import money, money_out
 from ordermart.functions.tiers import (
     HIGH_VALUE_THRESHOLD, MEDIUM_VALUE_THRESHOLD, value_tier)
-from ordermart.operators.cleaning import clean_customers, clean_orders
+from ordermart.operators.cleaning import (
+    CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL, clean_customers, clean_orders)
 from ordermart.operators.joins import DEFAULT_HOT_SHARE, hot_keys, left_join_hot_split
-from ordermart.operators.payments import order_payments
+from ordermart.operators.payments import ORDER_PAYMENTS_SQL, order_payments
 
 STAGED_COLUMNS = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -49,3 +50,26 @@ def stage_orders(raw_orders: DataFrame, raw_customers: DataFrame, raw_payments:
         value_tier(value, high, medium).alias("order_value_tier"),
         "raw_loaded_at",
     )
+
+
+# Reference SQL (DuckDB) for the staged orders.
+STAGE_ORDERS_SQL = f"""
+WITH o AS ({CLEAN_ORDERS_SQL}),
+c AS ({CLEAN_CUSTOMERS_SQL}),
+p AS ({ORDER_PAYMENTS_SQL}),
+j AS (
+  SELECT o.*, c.customer_unique_id, c.customer_city, c.customer_state, c.customer_zip_code,
+         CAST(coalesce(CAST(p.total_payment_value AS DECIMAL(18,2)), 0) AS DECIMAL(18,2)) AS v,
+         p.max_installments, p.payment_methods_used, p.primary_payment_type
+  FROM o LEFT JOIN c ON o.customer_id = c.customer_id LEFT JOIN p ON o.order_id = p.order_id
+)
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_customer_date, order_estimated_delivery_date, order_date, order_month,
+       order_year, delivered_on_time, delivery_days, approval_lag_hours, customer_unique_id,
+       customer_city, customer_state, customer_zip_code, CAST(v AS DOUBLE) AS order_value,
+       max_installments, payment_methods_used, primary_payment_type,
+       CASE WHEN v >= 500 THEN 'HIGH_VALUE' WHEN v >= 100 THEN 'MEDIUM_VALUE'
+            WHEN v > 0 THEN 'LOW_VALUE' ELSE 'ZERO_VALUE' END AS order_value_tier,
+       raw_loaded_at
+FROM j
+"""
