@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import cleaning, mart, payments, rfm, sales, staging
+from ordermart.operators import (
+    catalog_reports, cleaning, integrity, mart, monitoring, payments, quality, rfm, sales, staging)
 from ordermart.session import prepare
 from ordermart.sources import raw
 
@@ -139,3 +140,116 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return mart.mart_backfill(_staged(spark, folder), BACKFILL_AS_OF)
+
+
+# --- data rules and integrity -------------------------------------------------
+
+def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    from ordermart.sources.datasets import DATASETS
+    return {d.table: raw.read_table(spark, folder, d.table) for d in DATASETS}
+
+
+def data_tests(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    staged = _staged(spark, folder)
+    mart_df = mart.customer_mart(mart.segmented_customers(staged, as_of),
+                                 sales.sales_by_state_month(staged), as_of)
+    return quality.evaluate_rules({
+        "raw_orders": raw.raw_orders(spark, folder),
+        "raw_customers": raw.raw_customers(spark, folder),
+        "raw_payments": raw.raw_payments(spark, folder),
+        "stg_orders": staged,
+        "mart_sales_analytics": mart_df,
+    })
+
+
+def not_null_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_failures(_staged(spark, folder))
+
+
+def unique_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_failures(_staged(spark, folder), raw.raw_orders(spark, folder))
+
+
+def accepted_values_failures(spark: SparkSession, folder: str,
+                             as_of: str = REPORT_AS_OF) -> DataFrame:
+    staged = _staged(spark, folder)
+    # Segment values come from the segmented rows the mart is built from.
+    return quality.accepted_values_failures(staged, mart.segmented_customers(staged, as_of))
+
+
+def nonpositive_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.nonpositive_orders(_staged(spark, folder), raw.raw_payments(spark, folder))
+
+
+def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from ordermart.sources.datasets import DATASETS
+    prepare(spark)
+    return quality.dataset_profile({d.name: raw.read_table(spark, folder, d.table) for d in DATASETS})
+
+
+def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return integrity.orphan_payments(raw.raw_payments(spark, folder), raw.raw_orders(spark, folder))
+
+
+def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return integrity.orphan_reviews(raw.raw_reviews(spark, folder), raw.raw_orders(spark, folder))
+
+
+def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return integrity.orphan_orders(cleaning.clean_orders(raw.raw_orders(spark, folder)),
+                                   cleaning.clean_customers(raw.raw_customers(spark, folder)))
+
+
+def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return integrity.duplicate_customer_ids(
+        cleaning.clean_customers(raw.raw_customers(spark, folder)),
+        cleaning.clean_orders(raw.raw_orders(spark, folder)))
+
+
+def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.duplicate_raw_rows(_raw_tables(prepare(spark), folder))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    staged = _staged(spark, folder)
+    return integrity.payment_reconciliation(
+        payments.order_payments(raw.raw_payments(spark, folder)), staged)
+
+
+def order_value_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.order_value_tiers(_staged(spark, folder))
+
+
+def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.order_status_by_month(cleaning.clean_orders(raw.raw_orders(prepare(spark), folder)))
+
+
+# --- monitoring and catalog reports ------------------------------------------
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.load_audit(_raw_tables(prepare(spark), folder))
+
+
+def skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    tables = _raw_tables(prepare(spark), folder)
+    slices = {name: F.trim(F.col(key)) for name, key in monitoring.RAW_TABLE_KEYS.items()}
+    return monitoring.skew_report(tables, slices)
+
+
+def slowest_queries(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
+                    k: int = 20) -> DataFrame:
+    return monitoring.slowest_queries(raw.query_log(prepare(spark), folder), as_of, k)
+
+
+def product_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_reports.product_catalog_summary(raw.raw_products(prepare(spark), folder))
+
+
+def review_scores_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    staged = _staged(spark, folder)
+    return catalog_reports.review_scores_by_delivery(raw.raw_reviews(spark, folder), staged)

@@ -60,3 +60,18 @@ def left_join_hot_split(left: DataFrame, right: DataFrame, key: str, keys: list,
             "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         hot = salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
     return cold.unionByName(hot)
+
+
+def anti_join_hot_split(left: DataFrame, right_keys: DataFrame, key: str, keys: list) -> DataFrame:
+    """Rows of ``left`` whose ``key`` matches no value in ``right_keys`` (NULL never matches).
+
+    Hot keys are resolved against the few matching right-side keys, which
+    are at most ``len(keys)`` distinct values and so safe to broadcast.
+    """
+    right_keys = right_keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    if not keys:
+        return left.join(right_keys, key, "left_anti")
+    is_hot = _in_keys(key, keys)
+    cold = left.filter(~is_hot).join(right_keys.filter(~is_hot), key, "left_anti")
+    hot = left.filter(is_hot).join(F.broadcast(right_keys.filter(is_hot)), key, "left_anti")
+    return cold.unionByName(hot)
