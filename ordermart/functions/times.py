@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted timestamp text: 'yyyy-MM-dd HH:mm:ss', 24-hour clock.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,16 +24,18 @@ def parse_timestamp(text: Column | str) -> Column:
     """Parse exact 'yyyy-MM-dd HH:mm:ss' text with a real date and time, else NULL.
 
     Padded, date-only, fractional, 'T'-separated or day-first text, and
-    impossible dates or times (Feb 30, hour 24) all give NULL.
+    impossible dates or times (Feb 30, hour 24) all give NULL.  One regular
+    expression checks the layout; the fields are then cut at fixed positions.
     """
     text = _col(text)
 
-    def field(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_TEXT, i).cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
     return F.when(
         text.rlike(TIMESTAMP_TEXT),
-        F.try_make_timestamp_ntz(field(1), field(2), field(3), field(4), field(5), field(6)),
+        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2),
+                                 field(15, 2), field(18, 2)),
     )
 
 

@@ -36,6 +36,11 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
                                 raw.raw_payments(spark, folder))
 
 
+def _staged_pinned(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders written once to the checkpoint folder, for jobs that read them repeatedly."""
+    return _staged(spark, folder).checkpoint(eager=True)
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +114,7 @@ def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    staged = _staged(spark, folder)
+    staged = _staged_pinned(spark, folder)
     return mart.customer_mart(mart.segmented_customers(staged, as_of),
                               sales.sales_by_state_month(staged), as_of)
 
@@ -150,7 +155,7 @@ def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def data_tests(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    staged = _staged(spark, folder)
+    staged = _staged_pinned(spark, folder)
     mart_df = mart.customer_mart(mart.segmented_customers(staged, as_of),
                                  sales.sales_by_state_month(staged), as_of)
     return quality.evaluate_rules({
@@ -172,7 +177,7 @@ def unique_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_values_failures(spark: SparkSession, folder: str,
                              as_of: str = REPORT_AS_OF) -> DataFrame:
-    staged = _staged(spark, folder)
+    staged = _staged_pinned(spark, folder)
     # Segment values come from the segmented rows the mart is built from.
     return quality.accepted_values_failures(staged, mart.segmented_customers(staged, as_of))
 

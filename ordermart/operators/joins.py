@@ -23,15 +23,16 @@ DEFAULT_SALT_BUCKETS = 64
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Values of ``key`` that hold at least ``min_share`` of the rows (NULL excluded)."""
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * min_share))
-    counts = (df.filter(F.col(key).isNotNull()).groupBy(key).count()
-              .filter(F.col("count") >= threshold))
-    limit = int(1 / min_share) + 1
-    return [r[0] for r in counts.orderBy(F.desc("count")).limit(limit).collect()]
+    """Values of ``key`` that may hold at least ``min_share`` of the rows (NULL excluded).
+
+    One pass of ``freqItems`` (bounded counters per partition) returns every
+    value above the share, plus possibly a few below it; at most about
+    ``1 / min_share`` values come back.  Treating an extra value as hot
+    only routes its rows through the broadcast path, so results never
+    depend on the list being exact.
+    """
+    found = df.select(key).stat.freqItems([key], min_share).first()
+    return [v for v in (found[0] or []) if v is not None]
 
 
 def _in_keys(key: str, keys: list) -> Column:
