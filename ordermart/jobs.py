@@ -258,3 +258,58 @@ def product_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
 def review_scores_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     staged = _staged(spark, folder)
     return catalog_reports.review_scores_by_delivery(raw.raw_reviews(spark, folder), staged)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating what each job returns, over the raw tables registered as views.
+
+    Used to test the jobs; jobs whose output depends on files, streams or
+    estimates have no entry.
+    """
+    staged = staging.STAGE_ORDERS_SQL
+    segments = rfm.RFM_SEGMENTS_SQL.format(staged=staged, as_of=REPORT_AS_OF)
+    sales_sql = sales.SALES_BY_STATE_MONTH_SQL.format(staged=staged)
+    ctx = dict(staged=staged, as_of=REPORT_AS_OF, clean_orders=cleaning.CLEAN_ORDERS_SQL,
+               clean_customers=cleaning.CLEAN_CUSTOMERS_SQL,
+               order_payments=payments.ORDER_PAYMENTS_SQL, segments=segments, sales=sales_sql,
+               k=TOP_K)
+    return {
+        "clean_orders": cleaning.CLEAN_ORDERS_SQL,
+        "unusable_orders": cleaning.UNUSABLE_ORDERS_SQL,
+        "unparseable_order_times": cleaning.UNPARSEABLE_ORDER_TIMES_SQL,
+        "clean_customers": cleaning.CLEAN_CUSTOMERS_SQL,
+        "valid_payments": cleaning.VALID_PAYMENTS_SQL,
+        "order_payments": payments.ORDER_PAYMENTS_SQL,
+        "stage_orders": staged,
+        "rfm_values": rfm.RFM_VALUES_SQL.format(**ctx),
+        "rfm_scores": rfm.RFM_SCORES_SQL.format(**ctx),
+        "rfm_segments": segments,
+        "sales_by_state_month": sales_sql,
+        "monthly_sales_totals": sales.MONTHLY_SALES_TOTALS_SQL.format(**ctx),
+        "state_sales_this_month": sales.STATE_SALES_THIS_MONTH_SQL.format(**ctx),
+        "delivery_performance_by_state": sales.DELIVERY_PERFORMANCE_BY_STATE_SQL.format(**ctx),
+        "customer_mart": mart.CUSTOMER_MART_SQL.format(**ctx),
+        "top_priority_customers": mart.TOP_PRIORITY_CUSTOMERS_SQL.format(**ctx),
+        "segment_counts": mart.SEGMENT_COUNTS_SQL.format(**ctx),
+        "rfm_score_grid": mart.RFM_SCORE_GRID_SQL.format(**ctx),
+        "duplicate_person_rows": mart.DUPLICATE_PERSON_ROWS_SQL.format(**ctx),
+        "not_null_failures": quality.NOT_NULL_FAILURES_SQL.format(**ctx),
+        "unique_failures": quality.UNIQUE_FAILURES_SQL.format(**ctx),
+        "nonpositive_orders": quality.NONPOSITIVE_ORDERS_SQL.format(**ctx),
+        "dataset_profile": quality.DATASET_PROFILE_SQL,
+        "orphan_payments": integrity.ORPHAN_PAYMENTS_SQL,
+        "orphan_reviews": integrity.ORPHAN_REVIEWS_SQL,
+        "orphan_orders": integrity.ORPHAN_ORDERS_SQL.format(**ctx),
+        "duplicate_customer_ids": integrity.DUPLICATE_CUSTOMER_IDS_SQL.format(**ctx),
+        "duplicate_raw_rows": integrity.DUPLICATE_RAW_ROWS_SQL,
+        "payment_reconciliation": integrity.PAYMENT_RECONCILIATION_SQL.format(**ctx),
+        "order_value_tiers": integrity.ORDER_VALUE_TIERS_SQL.format(**ctx),
+        "order_status_by_month": integrity.ORDER_STATUS_BY_MONTH_SQL.format(**ctx),
+        "load_audit": monitoring.LOAD_AUDIT_SQL,
+        "skew_report": monitoring.SKEW_REPORT_SQL,
+        "slowest_queries": monitoring.SLOWEST_QUERIES_SQL.format(as_of=REPORT_AS_OF, k=20),
+        "product_catalog_summary": catalog_reports.PRODUCT_CATALOG_SUMMARY_SQL,
+        "review_scores_by_delivery": catalog_reports.REVIEW_SCORES_BY_DELIVERY_SQL.format(**ctx),
+    }

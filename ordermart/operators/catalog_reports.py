@@ -37,3 +37,22 @@ def review_scores_by_delivery(raw_reviews: DataFrame, staged: DataFrame) -> Data
         (F.count_if(F.col("review_score").isin(1, 2)) / F.nullif(F.count_if(scored), F.lit(0)))
         .alias("low_score_share"),
     )
+
+
+# Reference SQL (DuckDB); {staged} is the staged-orders reference query.
+PRODUCT_CATALOG_SUMMARY_SQL = """
+SELECT lower(trim(product_category_name, ' ')) AS category, count(DISTINCT product_id) AS products,
+       avg(product_weight_g) AS avg_weight_g, avg(product_photos_qty) AS avg_photos
+FROM raw_products GROUP BY 1
+"""
+
+REVIEW_SCORES_BY_DELIVERY_SQL = """
+WITH d AS (SELECT DISTINCT order_id, delivered_on_time FROM ({staged})
+           WHERE order_status = 'DELIVERED')
+SELECT d.delivered_on_time, count(*) AS reviews,
+       avg(CASE WHEN review_score BETWEEN 1 AND 5 THEN review_score END) AS avg_review_score,
+       count(*) FILTER (WHERE review_score IN (1, 2))
+         / nullif(count(*) FILTER (WHERE review_score BETWEEN 1 AND 5), 0) AS low_score_share
+FROM raw_reviews r JOIN d ON trim(r.order_id, ' ') = d.order_id
+GROUP BY d.delivered_on_time
+"""

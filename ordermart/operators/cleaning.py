@@ -171,3 +171,24 @@ SELECT trim(order_id, ' ') AS order_id, order_id AS raw_order_id, payment_sequen
        payment_installments, payment_value
 FROM raw_payments WHERE order_id IS NOT NULL AND payment_value > 0
 """
+
+UNPARSEABLE_ORDER_TIMES_SQL = """
+WITH kept AS (
+  SELECT * FROM raw_orders
+  WHERE coalesce(trim(order_id, ' '), '') <> '' AND coalesce(trim(customer_id, ' '), '') <> ''
+    AND coalesce(trim(order_purchase_timestamp, ' '), '') <> ''),
+cells AS (
+  SELECT name, text FROM kept
+  UNPIVOT INCLUDE NULLS (text FOR name IN (order_purchase_timestamp, order_approved_at,
+    order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date))),
+bad AS (
+  SELECT name, text FROM cells
+  WHERE coalesce(trim(text, ' '), '') <> ''
+    AND (NOT regexp_full_match(text, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+         OR try_strptime(text, '%Y-%m-%d %H:%M:%S') IS NULL)),
+names(column_name) AS (VALUES ('order_purchase_timestamp'), ('order_approved_at'),
+  ('order_delivered_carrier_date'), ('order_delivered_customer_date'),
+  ('order_estimated_delivery_date'))
+SELECT n.column_name, CAST(count(b.text) AS BIGINT) AS bad_rows, min(b.text) AS example_text
+FROM names n LEFT JOIN bad b ON b.name = n.column_name GROUP BY n.column_name
+"""

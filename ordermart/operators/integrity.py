@@ -115,3 +115,70 @@ def order_status_by_month(cleaned_orders: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("order_rows"),
     )
+
+
+# Reference SQL (DuckDB).  {clean_orders}, {clean_customers}, {order_payments} and {staged}
+# are the corresponding reference queries.
+ORPHAN_PAYMENTS_SQL = """
+SELECT trim(order_id, ' ') AS order_id, count(*) AS payment_rows,
+       CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DOUBLE) AS payment_total
+FROM raw_payments p
+WHERE order_id IS NOT NULL AND payment_value > 0
+  AND NOT EXISTS (SELECT 1 FROM raw_orders o WHERE trim(o.order_id, ' ') = trim(p.order_id, ' '))
+GROUP BY 1
+"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT review_id, order_id, review_score FROM raw_reviews r
+WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE trim(o.order_id, ' ') = trim(r.order_id, ' '))
+"""
+
+ORPHAN_ORDERS_SQL = """
+WITH co AS ({clean_orders}), cc AS ({clean_customers})
+SELECT order_id, customer_id, count(*) AS rows FROM co
+WHERE NOT EXISTS (SELECT 1 FROM cc WHERE cc.customer_id = co.customer_id)
+GROUP BY order_id, customer_id
+"""
+
+DUPLICATE_CUSTOMER_IDS_SQL = """
+WITH co AS ({clean_orders}), cc AS ({clean_customers}),
+v AS (SELECT customer_id, customer_unique_id, customer_city, customer_state, customer_zip_code,
+             count(*) AS n FROM cc GROUP BY ALL),
+d AS (SELECT customer_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_versions
+      FROM v WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING sum(n) > 1)
+SELECT d.customer_id, d.rows, d.distinct_versions,
+       (SELECT count(*) FROM co WHERE co.customer_id = d.customer_id) AS orders_affected
+FROM d
+"""
+
+_DUP_ONE = """SELECT '{t}' AS table_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_groups, CAST(sum(n) AS BIGINT) - count(*) AS extra_rows
+FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL)"""
+
+DUPLICATE_RAW_ROWS_SQL = "\nUNION ALL\n".join(
+    _DUP_ONE.format(t=t) for t in ("raw_orders", "raw_customers", "raw_products", "raw_payments",
+                                   "raw_reviews"))
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH p AS ({order_payments}),
+s AS (SELECT order_id, count(*) AS n, min(CAST(order_value AS DECIMAL(18,2))) AS lo,
+             max(CAST(order_value AS DECIMAL(18,2))) AS hi FROM ({staged}) GROUP BY order_id)
+SELECT p.order_id, p.total_payment_value AS payments_total,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS staged_rows, CAST(s.hi AS DOUBLE) AS staged_value,
+       CASE WHEN coalesce(s.n, 0) = 0 THEN 'orphan_payment'
+            WHEN s.lo = s.hi AND s.lo = CAST(p.total_payment_value AS DECIMAL(18,2)) THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM p LEFT JOIN s ON p.order_id = s.order_id
+"""
+
+ORDER_VALUE_TIERS_SQL = """
+SELECT order_value_tier, count(*) AS orders,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) AS total_value,
+       min(order_value) AS min_value, max(order_value) AS max_value
+FROM ({staged}) GROUP BY order_value_tier
+"""
+
+ORDER_STATUS_BY_MONTH_SQL = """
+SELECT order_month, order_status, count(DISTINCT order_id) AS orders, count(*) AS order_rows
+FROM ({clean_orders}) GROUP BY order_month, order_status
+"""

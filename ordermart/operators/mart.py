@@ -138,3 +138,57 @@ def mart_backfill(staged: DataFrame, as_of_dates: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.avg("monetary_total").alias("avg_monetary_total"),
     )
+
+
+# Reference SQL (DuckDB); {segments} is the rfm_segments reference query and
+# {sales} the sales_by_state_month one.
+_PRIORITY_SQL = """CASE customer_segment WHEN 'CHAMPION' THEN 1 WHEN 'CANNOT_LOSE' THEN 2
+  WHEN 'AT_RISK' THEN 3 WHEN 'LOYAL_CUSTOMER' THEN 4 WHEN 'POTENTIAL_LOYALIST' THEN 5
+  WHEN 'RECENT_CUSTOMER' THEN 6 WHEN 'PROMISING' THEN 7 WHEN 'NEEDS_ATTENTION' THEN 8
+  WHEN 'HIBERNATING' THEN 9 ELSE 10 END"""
+
+_MART_ORDER = ("segment_priority, rfm_total_score DESC, customer_unique_id NULLS LAST, "
+               "customer_state NULLS LAST, customer_city NULLS LAST")
+
+CUSTOMER_MART_SQL = """
+WITH seg AS ({segments}),
+st AS (SELECT customer_state, total_orders, total_revenue, on_time_delivery_pct FROM ({sales})
+       WHERE order_month = date_trunc('month', TIMESTAMP '{as_of}') AND customer_state IS NOT NULL)
+SELECT seg.customer_unique_id, seg.customer_state, customer_city, recency_days, frequency_orders,
+       monetary_total, monetary_avg, recency_score, frequency_score, monetary_score,
+       rfm_total_score, customer_segment, first_order_date, last_order_date,
+       customer_lifespan_days, on_time_delivery_rate, avg_delivery_days, payment_types_used,
+       st.total_orders AS state_orders_this_month, st.total_revenue AS state_revenue_this_month,
+       st.on_time_delivery_pct AS state_on_time_pct
+FROM (SELECT *, """ + _PRIORITY_SQL + """ AS segment_priority FROM seg) seg
+LEFT JOIN st ON seg.customer_state = st.customer_state
+ORDER BY """ + _MART_ORDER + """
+"""
+
+TOP_PRIORITY_CUSTOMERS_SQL = """
+SELECT row_number() OVER (ORDER BY """ + _MART_ORDER + """) AS position,
+       customer_unique_id, customer_state, customer_city, customer_segment,
+       CAST(segment_priority AS INTEGER) AS segment_priority, rfm_total_score, monetary_total
+FROM (SELECT *, """ + _PRIORITY_SQL + """ AS segment_priority FROM ({segments}))
+ORDER BY position LIMIT {k}
+"""
+
+SEGMENT_COUNTS_SQL = """
+SELECT customer_state, customer_segment, count(*) AS customers,
+       CAST(sum(CAST(monetary_total AS DECIMAL(18,2))) AS DOUBLE) AS monetary_total,
+       avg(rfm_total_score) AS avg_rfm_total_score
+FROM ({segments}) GROUP BY customer_state, customer_segment
+"""
+
+RFM_SCORE_GRID_SQL = """
+SELECT recency_score, frequency_score, monetary_score, any_value(customer_segment) AS customer_segment,
+       count(*) AS customers
+FROM ({segments}) GROUP BY recency_score, frequency_score, monetary_score
+"""
+
+DUPLICATE_PERSON_ROWS_SQL = """
+SELECT customer_unique_id, count(*) AS mart_rows, count(DISTINCT customer_state) AS distinct_states,
+       CAST(sum(frequency_orders) AS BIGINT) AS total_orders
+FROM ({segments}) WHERE customer_unique_id IS NOT NULL
+GROUP BY customer_unique_id HAVING count(*) > 1
+"""

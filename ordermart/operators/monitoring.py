@@ -64,3 +64,25 @@ def slowest_queries(log: DataFrame, as_of, k: int = 20) -> DataFrame:
         second_boundaries("start_time", "end_time").alias("duration_seconds"))
     return recent.orderBy(F.col("duration_seconds").desc_nulls_last(), F.col("query_id").asc()
                           ).limit(k)
+
+
+# Reference SQL (DuckDB).
+LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, max(_loaded_at) AS last_load FROM {t}"
+    for t in sorted(RAW_TABLE_KEYS)) + "\nORDER BY table_name"
+
+SKEW_REPORT_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS slices,
+       max(n) AS max_rows_per_slice, min(n) AS min_rows_per_slice,
+       CASE WHEN max(n) > 0 THEN ((2000 * (max(n) - min(n)) + max(n)) // (2 * max(n))) / 10.0 END
+         AS skew_pct
+FROM (SELECT count(*) AS n FROM {t} GROUP BY trim({k}, ' '))"""
+    for t, k in RAW_TABLE_KEYS.items()) + ") ORDER BY skew_pct DESC NULLS LAST, table_name"
+
+SLOWEST_QUERIES_SQL = """
+SELECT query_id, trim(query_text, ' ') AS query_text, start_time, end_time,
+       date_diff('second', date_trunc('second', start_time), date_trunc('second', end_time))
+         AS duration_seconds
+FROM query_log WHERE start_time >= TIMESTAMP '{as_of}' - INTERVAL 1 DAY
+ORDER BY duration_seconds DESC NULLS LAST, query_id LIMIT {k}
+"""

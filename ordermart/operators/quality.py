@@ -195,3 +195,45 @@ def dataset_profile(tables: dict[str, DataFrame], specs: tuple[DatasetSpec, ...]
 def _share_fraction(share: float) -> tuple[int, int]:
     den = 10_000
     return round(share * den), den
+
+
+# Reference SQL (DuckDB); {staged} is the staged-orders reference query.
+NOT_NULL_FAILURES_SQL = """
+SELECT order_id, customer_id, failed_columns FROM (
+  SELECT order_id, customer_id, list_filter([
+    CASE WHEN order_id IS NULL THEN 'order_id' END,
+    CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+    CASE WHEN customer_unique_id IS NULL THEN 'customer_unique_id' END,
+    CASE WHEN order_status IS NULL THEN 'order_status' END,
+    CASE WHEN order_value IS NULL THEN 'order_value' END,
+    CASE WHEN order_value_tier IS NULL THEN 'order_value_tier' END,
+    CASE WHEN delivered_on_time IS NULL THEN 'delivered_on_time' END,
+    CASE WHEN order_purchase_timestamp IS NULL THEN 'order_purchase_timestamp' END,
+    CASE WHEN order_date IS NULL THEN 'order_date' END], lambda x: x IS NOT NULL) AS failed_columns
+  FROM ({staged})) WHERE len(failed_columns) > 0
+"""
+
+UNIQUE_FAILURES_SQL = """
+WITH s AS ({staged})
+SELECT order_id, count(*) AS occurrences, count(DISTINCT order_status) AS distinct_statuses,
+       (SELECT count(*) FROM raw_orders r WHERE trim(r.order_id, ' ') = s.order_id) AS raw_rows
+FROM s WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+NONPOSITIVE_ORDERS_SQL = """
+SELECT order_id, order_status, order_value,
+       (SELECT count(*) FROM raw_payments p WHERE trim(p.order_id, ' ') = s.order_id)
+         AS raw_payment_rows
+FROM ({staged}) s WHERE NOT (order_value > 0)
+"""
+
+_PROFILE_ONE = """SELECT '{d}' AS dataset, '{c}' AS column_name, count(*) AS rows, {n} AS columns,
+       true AS present, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       CASE WHEN count(*) > 0 THEN ((20000 * count(*) FILTER (WHERE {c} IS NULL) + count(*))
+                                    // (2 * count(*))) / 100.0 END AS null_pct,
+       count(*) FILTER (WHERE {c} IS NULL) * 10 > count(*) AS warn
+FROM {t}"""
+
+DATASET_PROFILE_SQL = "\nUNION ALL\n".join(
+    _PROFILE_ONE.format(d=d.name, c=c, n=len(d.columns), t=d.table)
+    for d in DATASETS for c in d.required)

@@ -113,3 +113,32 @@ SELECT customer_state, order_month, order_year,
        CAST(count(*) FILTER (WHERE primary_payment_type = 'boleto') AS BIGINT) AS boleto_orders
 FROM d GROUP BY customer_state, order_month, order_year
 """
+
+_MONTH_METRICS = """count(DISTINCT order_id) AS total_orders,
+       count(DISTINCT customer_unique_id) AS unique_customers,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_order_value,
+       median(CAST(CAST(order_value AS DECIMAL(18,2)) * 100 AS BIGINT)) / 100.0 AS median_order_value,
+       ((2000 * count(*) FILTER (WHERE delivered_on_time) + count(*)) // (2 * count(*))) / 10.0
+         AS on_time_delivery_pct,
+       avg(delivery_days) AS avg_delivery_days"""
+
+MONTHLY_SALES_TOTALS_SQL = """
+SELECT order_month, """ + _MONTH_METRICS + """
+FROM ({staged}) WHERE order_status = 'DELIVERED' GROUP BY order_month
+"""
+
+STATE_SALES_THIS_MONTH_SQL = """
+SELECT customer_state, total_orders, total_revenue, on_time_delivery_pct
+FROM (""" + SALES_BY_STATE_MONTH_SQL + """)
+WHERE order_month = date_trunc('month', TIMESTAMP '{as_of}')
+"""
+
+DELIVERY_PERFORMANCE_BY_STATE_SQL = """
+SELECT customer_state, count(*) AS delivered_rows,
+       ((2000 * count(*) FILTER (WHERE delivered_on_time) + count(*)) // (2 * count(*))) / 10.0
+         AS on_time_delivery_pct,
+       avg(delivery_days) AS avg_delivery_days,
+       count(*) FILTER (WHERE order_delivered_customer_date IS NULL) AS missing_delivery_time
+FROM ({staged}) WHERE order_status = 'DELIVERED' GROUP BY customer_state
+"""

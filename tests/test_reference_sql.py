@@ -1,38 +1,32 @@
-"""Each core query equals its DuckDB reference SQL on the sample and the odd-rows tables."""
+"""Each job with reference SQL equals it on the sample and the odd-rows tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from ordermart import jobs
-from ordermart.operators import cleaning, payments, rfm, sales, staging
 from tests.compare import assert_same_rows
 from tests.conftest import data_folder, duck_for
 
-AS_OF = jobs.REPORT_AS_OF
-
-CASES = {
-    "clean_orders": (jobs.clean_orders, cleaning.CLEAN_ORDERS_SQL),
-    "unusable_orders": (jobs.unusable_orders, cleaning.UNUSABLE_ORDERS_SQL),
-    "clean_customers": (jobs.clean_customers, cleaning.CLEAN_CUSTOMERS_SQL),
-    "valid_payments": (jobs.valid_payments, cleaning.VALID_PAYMENTS_SQL),
-    "order_payments": (jobs.order_payments, payments.ORDER_PAYMENTS_SQL),
-    "stage_orders": (jobs.stage_orders, staging.STAGE_ORDERS_SQL),
-    "rfm_values": (jobs.rfm_values,
-                   rfm.RFM_VALUES_SQL.format(staged=staging.STAGE_ORDERS_SQL, as_of=AS_OF)),
-    "rfm_segments": (jobs.rfm_segments,
-                     rfm.RFM_SEGMENTS_SQL.format(staged=staging.STAGE_ORDERS_SQL, as_of=AS_OF)),
-    "sales_by_state_month": (jobs.sales_by_state_month,
-                             sales.SALES_BY_STATE_MONTH_SQL.format(staged=staging.STAGE_ORDERS_SQL)),
-}
+REFERENCE = jobs.reference_sql()
+ORDERED = {"customer_mart", "top_priority_customers", "load_audit", "skew_report",
+           "slowest_queries"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_matches_reference_sql(spark, name, folder):
-    job, sql = CASES[name]
     path = data_folder(folder)
-    got = job(spark, path)
-    con = duck_for(path)
-    want = con.execute(sql).fetchall()
+    got = getattr(jobs, name)(spark, path)
+    want = duck_for(path).execute(REFERENCE[name]).fetchall()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_returned_order_matches(spark, name):
+    path = data_folder("sf0.01")
+    got = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
+    want = duck_for(path).execute(REFERENCE[name]).fetchall()
+    key_cols = {"customer_mart": 3, "top_priority_customers": 4, "load_audit": 1,
+                "skew_report": 1, "slowest_queries": 1}[name]
+    assert [r[:key_cols] for r in got] == [tuple(r[:key_cols]) for r in want]
