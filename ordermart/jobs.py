@@ -312,4 +312,14 @@ def reference_sql() -> dict[str, str]:
         "slowest_queries": monitoring.SLOWEST_QUERIES_SQL.format(as_of=REPORT_AS_OF, k=20),
         "product_catalog_summary": catalog_reports.PRODUCT_CATALOG_SUMMARY_SQL,
         "review_scores_by_delivery": catalog_reports.REVIEW_SCORES_BY_DELIVERY_SQL.format(**ctx),
+        "data_tests": quality.data_tests_sql(staged, mart.CUSTOMER_MART_SQL.format(**ctx)),
+        "accepted_values_failures": quality.ACCEPTED_VALUES_FAILURES_SQL.format(**ctx),
+        "mart_backfill": mart.MART_BACKFILL_SQL.format(staged=staged, dates=_values(BACKFILL_AS_OF)),
+        "segment_migration": mart.SEGMENT_MIGRATION_SQL.format(
+            staged=staged, dates=_values((MIGRATION_FROM_AS_OF, MIGRATION_TO_AS_OF)),
+            from_as_of=MIGRATION_FROM_AS_OF, to_as_of=MIGRATION_TO_AS_OF),
     }
+
+
+def _values(dates) -> str:
+    return ", ".join(f"(TIMESTAMP '{d}')" for d in dates)

@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the probe side's rows.
 DEFAULT_HOT_SHARE = 0.01
+# Bounds for the share derived from the session's shuffle partitions.
+MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.05
+
+
+def task_share(spark) -> float:
+    """Share of rows above which one key outweighs a typical shuffle task."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1.0 / (2 * parts)))
 # Largest number of partner rows broadcast for the hot keys.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Salt buckets used when the hot keys' partner rows are too many to broadcast.

@@ -192,3 +192,53 @@ SELECT customer_unique_id, count(*) AS mart_rows, count(DISTINCT customer_state)
 FROM ({segments}) WHERE customer_unique_id IS NOT NULL
 GROUP BY customer_unique_id HAVING count(*) > 1
 """
+
+# Snapshot segments: {staged} is the staged-orders reference query, {dates} a VALUES list
+# of as-of timestamps.
+SNAPSHOT_SEGMENTS_SQL = """
+WITH s AS ({staged}), d(as_of) AS (VALUES {dates}),
+pop AS (SELECT d.as_of, s.* FROM s JOIN d ON s.order_purchase_timestamp <= d.as_of
+        WHERE order_status = 'DELIVERED' AND order_value > 0),
+v AS (
+  SELECT as_of, customer_unique_id, customer_state, customer_city,
+         date_diff('day', CAST(max(order_purchase_timestamp) AS DATE), CAST(as_of AS DATE)) AS recency_days,
+         count(DISTINCT order_id) AS frequency_orders,
+         CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) AS monetary_total
+  FROM pop GROUP BY as_of, customer_unique_id, customer_state, customer_city),
+sc AS (
+  SELECT *,
+    6 - ntile(5) OVER (PARTITION BY as_of ORDER BY recency_days, customer_unique_id NULLS LAST,
+                       customer_state NULLS LAST, customer_city NULLS LAST) AS r,
+    ntile(5) OVER (PARTITION BY as_of ORDER BY frequency_orders, customer_unique_id NULLS LAST,
+                   customer_state NULLS LAST, customer_city NULLS LAST) AS f,
+    ntile(5) OVER (PARTITION BY as_of ORDER BY monetary_total, customer_unique_id NULLS LAST,
+                   customer_state NULLS LAST, customer_city NULLS LAST) AS m
+  FROM v)
+SELECT *, CASE
+  WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'CHAMPION'
+  WHEN f >= 4 AND m >= 3 THEN 'LOYAL_CUSTOMER'
+  WHEN r >= 4 AND f BETWEEN 2 AND 3 THEN 'POTENTIAL_LOYALIST'
+  WHEN r >= 4 AND f <= 2 THEN 'RECENT_CUSTOMER'
+  WHEN r <= 2 AND f >= 3 THEN 'AT_RISK'
+  WHEN r <= 2 AND m >= 4 THEN 'CANNOT_LOSE'
+  WHEN r <= 2 AND f <= 2 THEN 'HIBERNATING'
+  WHEN r >= 3 AND m <= 2 THEN 'PROMISING'
+  ELSE 'NEEDS_ATTENTION' END AS customer_segment
+FROM sc
+"""
+
+MART_BACKFILL_SQL = """
+SELECT as_of, customer_segment, count(*) AS customers, avg(monetary_total) AS avg_monetary_total
+FROM (""" + SNAPSHOT_SEGMENTS_SQL + """) GROUP BY as_of, customer_segment
+"""
+
+SEGMENT_MIGRATION_SQL = """
+WITH snaps AS (""" + SNAPSHOT_SEGMENTS_SQL + """),
+a AS (SELECT * FROM snaps WHERE as_of = TIMESTAMP '{from_as_of}'),
+b AS (SELECT * FROM snaps WHERE as_of = TIMESTAMP '{to_as_of}')
+SELECT a.customer_segment AS from_segment, b.customer_segment AS to_segment, count(*) AS customers
+FROM b LEFT JOIN a ON b.customer_unique_id IS NOT DISTINCT FROM a.customer_unique_id
+  AND b.customer_state IS NOT DISTINCT FROM a.customer_state
+  AND b.customer_city IS NOT DISTINCT FROM a.customer_city
+GROUP BY 1, 2
+"""

@@ -237,3 +237,41 @@ FROM {t}"""
 DATASET_PROFILE_SQL = "\nUNION ALL\n".join(
     _PROFILE_ONE.format(d=d.name, c=c, n=len(d.columns), t=d.table)
     for d in DATASETS for c in d.required)
+
+
+def _rule_sql(rule: Rule, relation_sql: str) -> str:
+    head = f"SELECT '{rule.relation}' AS relation, '{rule.column}' AS column_name, '{rule.kind}' AS rule, "
+    c = rule.column
+    if rule.kind == "not_null":
+        return head + f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM ({relation_sql})"
+    if rule.kind == "unique":
+        return head + (f"count(*) AS failures FROM (SELECT {c} FROM ({relation_sql}) "
+                       f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+    listed = ", ".join(f"'{v}'" for v in rule.values)
+    return head + (f"count(DISTINCT {c}) FILTER (WHERE {c} NOT IN ({listed})) AS failures "
+                   f"FROM ({relation_sql})")
+
+
+def data_tests_sql(staged_sql: str, mart_sql: str) -> str:
+    """Reference SQL (DuckDB) of the rule report over the raw, staged and mart queries."""
+    relations = {"raw_orders": "SELECT * FROM raw_orders",
+                 "raw_customers": "SELECT * FROM raw_customers",
+                 "raw_payments": "SELECT * FROM raw_payments",
+                 "stg_orders": staged_sql, "mart_sales_analytics": mart_sql}
+    parts = [_rule_sql(r, relations[r.relation]) for r in DATA_RULES]
+    return ("SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + ")")
+
+
+ACCEPTED_VALUES_FAILURES_SQL = """
+SELECT 'stg_orders' AS relation, 'order_status' AS column_name, order_status AS value, count(*) AS rows
+FROM ({staged}) WHERE order_status NOT IN (""" + ", ".join(f"'{v}'" for v in ORDER_STATUSES) + """)
+GROUP BY order_status
+UNION ALL
+SELECT 'stg_orders', 'order_value_tier', order_value_tier, count(*)
+FROM ({staged}) WHERE order_value_tier NOT IN (""" + ", ".join(f"'{v}'" for v in VALUE_TIERS) + """)
+GROUP BY order_value_tier
+UNION ALL
+SELECT 'mart_sales_analytics', 'customer_segment', customer_segment, count(*)
+FROM ({segments}) WHERE customer_segment NOT IN (""" + ", ".join(f"'{v}'" for v in SEGMENTS) + """)
+GROUP BY customer_segment
+"""

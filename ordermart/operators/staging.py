@@ -10,7 +10,7 @@ from ordermart.functions.tiers import (
     HIGH_VALUE_THRESHOLD, MEDIUM_VALUE_THRESHOLD, value_tier)
 from ordermart.operators.cleaning import (
     CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL, clean_customers, clean_orders)
-from ordermart.operators.joins import DEFAULT_HOT_SHARE, hot_keys, left_join_hot_split
+from ordermart.operators.joins import hot_keys, left_join_hot_split, task_share
 from ordermart.operators.payments import ORDER_PAYMENTS_SQL, order_payments
 
 STAGED_COLUMNS = (
@@ -25,17 +25,19 @@ STAGED_COLUMNS = (
 
 def stage_orders(raw_orders: DataFrame, raw_customers: DataFrame, raw_payments: DataFrame,
                  high: float = HIGH_VALUE_THRESHOLD, medium: float = MEDIUM_VALUE_THRESHOLD,
-                 hot_share: float | None = DEFAULT_HOT_SHARE) -> DataFrame:
+                 hot_share: float | None = 0.0) -> DataFrame:
     """Cleaned orders LEFT JOIN cleaned customers LEFT JOIN per-order payments.
 
     A repeated customer id multiplies its orders (no deduplication); an
     order without a valid payment gets value 0 and NULL payment columns.
     Customer ids holding at least ``hot_share`` of the orders are joined
-    apart (see :mod:`ordermart.operators.joins`); pass ``None`` to skip the
-    hot-key probe, e.g. on a stream.
+    apart (see :mod:`ordermart.operators.joins`); the default 0 derives the
+    share from the shuffle partition count, and ``None`` skips the probe.
     """
     orders = clean_orders(raw_orders).drop("order_delivered_carrier_date")
     customers = clean_customers(raw_customers)
+    if hot_share == 0.0:
+        hot_share = task_share(orders.sparkSession)
     keys = hot_keys(orders.select("customer_id"), "customer_id", hot_share) if hot_share else []
     with_customers = left_join_hot_split(orders, customers, "customer_id", keys)
     payments = order_payments(raw_payments)

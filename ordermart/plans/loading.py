@@ -7,22 +7,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources.bulk_load import DEFAULT_MAX_REJECTS, load_table, parse_landed
-from ordermart.sources.catalog import create_layers, replace_raw_table
+from ordermart.sources.catalog import bucket_count, create_layers, replace_raw_table
+from ordermart.sources.landing import dataset_bytes
 from ordermart.sources.datasets import DATASETS
 
 LOAD_SUMMARY_SCHEMA = "table_name string, loaded_rows bigint, rejected_rows bigint, status string"
 
 
 def load_raw_tables(spark: SparkSession, landing: dict[str, str], root: str, loaded_at,
-                    max_rejects: int = DEFAULT_MAX_REJECTS, buckets: int = 8,
+                    max_rejects: int = DEFAULT_MAX_REJECTS, buckets: int | None = None,
                     rejects_root: str | None = None) -> DataFrame:
     """Bulk-load each landed dataset into its raw table; one summary row per table.
 
     Schemas and tables are created if absent.  A table with ``max_rejects``
     or more rejected rows keeps its previous contents (status 'failed').
     Rejected rows are written under ``rejects_root`` (default
-    ``<root>/rejects``) for inspection.
+    ``<root>/rejects``) for inspection.  ``buckets`` defaults to a count
+    derived from the landed bytes (about 512 MiB per bucket file).
     """
+    if buckets is None:
+        buckets = bucket_count(sum(dataset_bytes(spark, p) for p in landing.values()))
     create_layers(spark, root, buckets=buckets)
     rejects_root = rejects_root or f"{root.rstrip('/')}/rejects"
     rows = []

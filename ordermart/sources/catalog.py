@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 from ordermart.sources.datasets import DATASETS, DatasetSpec
 
 LAYERS = ("raw", "staging", "marts")
+# Target size of one bucket file of a raw table.
+BUCKET_BYTES = 512 * 1024 * 1024
+
+
+def bucket_count(total_bytes: int, minimum: int = 8) -> int:
+    """Buckets for raw tables holding ``total_bytes``: a power of two near BUCKET_BYTES each.
+
+    All raw tables use the same count, so joins on their layout keys line up.
+    """
+    n = minimum
+    while n * BUCKET_BYTES < total_bytes:
+        n *= 2
+    return n
 
 
 def _ddl(schema) -> str:
@@ -43,7 +56,11 @@ def create_layers(spark: SparkSession, root: str, specs=DATASETS, buckets: int =
 def replace_raw_table(spark: SparkSession, root: str, spec: DatasetSpec, df: DataFrame,
                       buckets: int = 8) -> None:
     """Empty and reload a raw table in one overwrite, keeping its declared layout."""
-    writer = df.select(*spec.table_schema().fieldNames()).write.mode("overwrite").format("parquet")
+    df = df.select(*spec.table_schema().fieldNames())
+    if spec.layout_key:
+        # Same hash as the bucketing, so each task writes exactly one bucket file.
+        df = df.repartition(buckets, spec.layout_key)
+    writer = df.write.mode("overwrite").format("parquet")
     if spec.layout_key:
         writer = writer.bucketBy(buckets, spec.layout_key)
         if spec.sort_key:
