@@ -24,19 +24,12 @@ def parse_timestamp(text: Column | str) -> Column:
     """Parse exact 'yyyy-MM-dd HH:mm:ss' text with a real date and time, else NULL.
 
     Padded, date-only, fractional, 'T'-separated or day-first text, and
-    impossible dates or times (Feb 30, hour 24) all give NULL.  One regular
-    expression checks the layout; the fields are then cut at fixed positions.
+    impossible dates or times (Feb 30, hour 24, second 60) all give NULL.
+    One regular expression fixes the layout; Spark's own string to
+    TIMESTAMP_NTZ conversion then checks the calendar, without any time zone.
     """
     text = _col(text)
-
-    def field(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
-
-    return F.when(
-        text.rlike(TIMESTAMP_TEXT),
-        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2),
-                                 field(15, 2), field(18, 2)),
-    )
+    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def ts_literal(value: str | _dt.datetime) -> Column:

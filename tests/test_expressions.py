@@ -15,7 +15,7 @@ from ordermart.functions.times import days_between, second_boundaries
 def test_strict_timestamp_parsing(spark):
     texts = ["2018-02-03 04:05:06", "2018-02-30 00:00:00", "2018-02-03T04:05:06",
              " 2018-02-03 04:05:06", "2018-02-03", "2018-02-03 04:05:06.5", "03-02-2018 04:05:06",
-             "2018-02-03 24:00:00", "N/A", None]
+             "2018-02-03 24:00:00", "2018-02-03 23:59:60", "2019-02-29 10:00:00", "N/A", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_timestamp("s")).collect()]
     assert got[0] == dt.datetime(2018, 2, 3, 4, 5, 6)
