@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import (
-    catalog_reports, cleaning, integrity, mart, monitoring, payments, quality, rfm, sales, staging)
+    catalog_reports, cleaning, cohorts, integrity, mart, monitoring, payments, quality, rfm, sales,
+    staging)
 from ordermart.session import prepare
 from ordermart.sources import raw
 
@@ -147,6 +148,18 @@ def mart_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return mart.mart_backfill(_staged(spark, folder), BACKFILL_AS_OF)
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.customer_cohorts(_staged(spark, folder))
+
+
+def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.payment_mix_by_month(_staged(spark, folder))
+
+
+def delivery_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.delivery_delay_profile(_staged(spark, folder))
+
+
 # --- data rules and integrity -------------------------------------------------
 
 def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -312,6 +325,9 @@ def reference_sql() -> dict[str, str]:
         "slowest_queries": monitoring.SLOWEST_QUERIES_SQL.format(as_of=REPORT_AS_OF, k=20),
         "product_catalog_summary": catalog_reports.PRODUCT_CATALOG_SUMMARY_SQL,
         "review_scores_by_delivery": catalog_reports.REVIEW_SCORES_BY_DELIVERY_SQL.format(**ctx),
+        "customer_cohorts": cohorts.CUSTOMER_COHORTS_SQL.format(**ctx),
+        "payment_mix_by_month": sales.PAYMENT_MIX_BY_MONTH_SQL.format(**ctx),
+        "delivery_delay_profile": sales.DELIVERY_DELAY_PROFILE_SQL.format(**ctx),
         "data_tests": quality.data_tests_sql(staged, mart.CUSTOMER_MART_SQL.format(**ctx)),
         "accepted_values_failures": quality.ACCEPTED_VALUES_FAILURES_SQL.format(**ctx),
         "mart_backfill": mart.MART_BACKFILL_SQL.format(staged=staged, dates=_values(BACKFILL_AS_OF)),

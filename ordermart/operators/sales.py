@@ -94,6 +94,35 @@ def approx_unique_customers(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def payment_mix_by_month(staged: DataFrame) -> DataFrame:
+    """Delivered orders per purchase month and primary payment type (NULL: no valid payment)."""
+    return delivered(staged).groupBy("order_month", "primary_payment_type").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("order_rows"),
+        money_out(F.sum(money("order_value"))).alias("revenue"),
+        F.avg("max_installments").alias("avg_max_installments"),
+    )
+
+
+# Delay classes of a delivery against its promised date, in calendar days.
+DELAY_BUCKETS = ("early", "on_promised_day", "late_1_3_days", "late_4_7_days", "late_8_plus_days")
+
+
+def delivery_delay_profile(staged: DataFrame) -> DataFrame:
+    """Delivered rows with both dates, per customer state and delay class."""
+    from ordermart.functions.times import days_between
+    late = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
+    bucket = (F.when(late < 0, DELAY_BUCKETS[0]).when(late == 0, DELAY_BUCKETS[1])
+              .when(late <= 3, DELAY_BUCKETS[2]).when(late <= 7, DELAY_BUCKETS[3])
+              .otherwise(DELAY_BUCKETS[4]))
+    rows = delivered(staged).filter(F.col("order_delivered_customer_date").isNotNull()
+                                    & F.col("order_estimated_delivery_date").isNotNull())
+    return rows.groupBy("customer_state", bucket.alias("delay_bucket")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.avg(late).alias("avg_days_vs_promise"),
+    )
+
+
 # Reference SQL (DuckDB).  {staged} is the staged-orders query.
 SALES_BY_STATE_MONTH_SQL = """
 WITH s AS ({staged}), d AS (SELECT * FROM s WHERE order_status = 'DELIVERED')
@@ -142,3 +171,22 @@ SELECT customer_state, count(*) AS delivered_rows,
        count(*) FILTER (WHERE order_delivered_customer_date IS NULL) AS missing_delivery_time
 FROM ({staged}) WHERE order_status = 'DELIVERED' GROUP BY customer_state
 """
+
+PAYMENT_MIX_BY_MONTH_SQL = """
+SELECT order_month, primary_payment_type, count(DISTINCT order_id) AS orders, count(*) AS order_rows,
+       CAST(sum(CAST(order_value AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       avg(max_installments) AS avg_max_installments
+FROM ({staged}) WHERE order_status = 'DELIVERED' GROUP BY 1, 2
+"""
+
+DELIVERY_DELAY_PROFILE_SQL = """
+SELECT customer_state, CASE WHEN late < 0 THEN 'early' WHEN late = 0 THEN 'on_promised_day'
+         WHEN late <= 3 THEN 'late_1_3_days' WHEN late <= 7 THEN 'late_4_7_days'
+         ELSE 'late_8_plus_days' END AS delay_bucket,
+       count(*) AS deliveries, avg(late) AS avg_days_vs_promise
+FROM (SELECT customer_state, date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                                       CAST(order_delivered_customer_date AS DATE)) AS late
+      FROM ({staged}) WHERE order_status = 'DELIVERED'
+        AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL)
+GROUP BY 1, 2
+"""
