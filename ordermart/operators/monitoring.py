@@ -28,15 +28,19 @@ def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("table_name")
 
 
-def skew_report(tables: dict[str, DataFrame], slices: dict[str, Column | str]) -> DataFrame:
+def skew_report(tables: dict[str, DataFrame], slices: dict[str, Column | str],
+                exclude_prefix: str | None = None) -> DataFrame:
     """How evenly each table spreads over its slice expression (a key, a hash bucket, a file).
 
     Per table: total rows, distinct slices (NULL is one slice), largest and
     smallest slice, and 100 * (max - min) / max rounded half up to one
-    decimal.  Ordered by skew descending, then table name.
+    decimal.  Ordered by skew descending, then table name.  Tables whose
+    name starts with ``exclude_prefix`` (e.g. scratch tables) are left out.
     """
     parts = []
     for name, df in tables.items():
+        if exclude_prefix and name.startswith(exclude_prefix):
+            continue
         s = slices[name]
         s = F.col(s) if isinstance(s, str) else s
         per_slice = df.groupBy(s.alias("_slice")).agg(F.count(F.lit(1)).alias("n"))

@@ -31,3 +31,13 @@ def test_staging_reads_only_needed_columns(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "order_delivered_carrier_date" not in plan
     assert "_source_file" not in plan
+
+
+def test_skew_report_excludes_prefixed_tables(spark):
+    from pyspark.sql import functions as F
+    from ordermart.operators.monitoring import skew_report
+    t = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
+    out = skew_report({"orders": t, "tmp_orders": t}, {"orders": F.col("k"), "tmp_orders": F.col("k")},
+                      exclude_prefix="tmp_").collect()
+    assert [(r["table_name"], r["max_rows_per_slice"], r["skew_pct"]) for r in out] == [
+        ("orders", 2, 50.0)]
