@@ -71,7 +71,10 @@ def order_payments(spark: SparkSession, folder: str) -> DataFrame:
 # --- staging and mart ---------------------------------------------------------
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged(spark, folder)
+    """The staged orders, also exposed as the view ``stg_orders`` (recomputed when read)."""
+    staged = _staged(spark, folder)
+    staged.createOrReplaceTempView("stg_orders")
+    return staged
 
 
 def rfm_values(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:

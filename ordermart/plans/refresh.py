@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import mart, quality, sales, staging
+from ordermart.operators import cleaning, mart, quality, sales, staging
 from ordermart.plans.loading import load_raw_tables
 from ordermart.session import prepare
 from ordermart.sources.catalog import commit_version, stage_version
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 STEPS = ("size", "load", "stage", "mart", "tests", "publish")
 SUMMARY_SCHEMA = "step string, status string, rows bigint"
+RUN_LOG_SCHEMA = "run_id string, run_date timestamp_ntz, as_of string, completed_steps array<string>"
 PUBLISHED_TABLES = ("mart_sales_analytics", "sales_by_state_month")
 
 
@@ -56,9 +57,13 @@ def daily_refresh(spark: SparkSession, landing: dict[str, str], warehouse: str,
                 sum(r["loaded_rows"] for r in summary), None)
 
     def stage():
-        staged = staging.stage_orders(spark.table("raw.raw_orders"), spark.table("raw.raw_customers"),
+        raw_orders = spark.table("raw.raw_orders")
+        staged = staging.stage_orders(raw_orders, spark.table("raw.raw_customers"),
                                       spark.table("raw.raw_payments"))
         staged.createOrReplaceTempView("stg_orders")
+        # Rows cleaning drops are kept beside the staged orders, each with its reason.
+        (cleaning.unusable_orders(raw_orders).write.mode("overwrite")
+         .parquet(f"{warehouse.rstrip('/')}/staging.db/unusable_orders"))
         # Pinned once: the mart, the summary and the tests all read these rows.
         pinned = staged.checkpoint(eager=True)
         return True, pinned.count(), pinned
@@ -98,8 +103,11 @@ def daily_refresh(spark: SparkSession, landing: dict[str, str], warehouse: str,
 
     run("publish", publish)
     completed = [s for s in STEPS if results.get(s, ("",))[0] == "succeeded"]
+    run_date = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     log.info("refresh run %s for %s on %s completed steps: %s", run_id, as_of,
-             _dt.date.today().isoformat(), ", ".join(completed))
+             run_date.isoformat(), ", ".join(completed))
+    spark.createDataFrame([(run_id, run_date, as_of, completed)], RUN_LOG_SCHEMA).write.mode(
+        "append").parquet(f"{warehouse.rstrip('/')}/_runs")
     rows = [(s, *results[s]) for s in STEPS]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 

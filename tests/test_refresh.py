@@ -86,3 +86,16 @@ def test_size_check_stops_the_refresh(spark, tmp_path):
         min_mib=0.1).collect()}
     assert summary == {"size": "failed", "load": "skipped", "stage": "skipped", "mart": "skipped",
                        "tests": "skipped", "publish": "skipped"}
+
+
+def test_refresh_keeps_quarantine_and_run_log(spark, tmp_path):
+    root = str(tmp_path)
+    orders = _orders() + [("", "c1", "delivered", "2024-05-01 10:00:00", None, None, None, None)]
+    landing = _land(spark, f"{root}/landing", orders)
+    daily_refresh(spark, landing, f"{root}/warehouse", f"{root}/published", AS_OF,
+                  "2024-07-01 06:40:00", min_mib=0.0).collect()
+    quarantine = spark.read.parquet(f"{root}/warehouse/staging.db/unusable_orders").collect()
+    assert [r["reason"] for r in quarantine] == ["order_id"]
+    runs = spark.read.parquet(f"{root}/warehouse/_runs").collect()
+    # The empty id loads as NULL and breaks a raw not-null rule, so nothing is published.
+    assert len(runs) == 1 and runs[0]["completed_steps"] == ["size", "load", "stage", "mart"]
