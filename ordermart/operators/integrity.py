@@ -36,16 +36,15 @@ def orphan_reviews(raw_reviews: DataFrame, raw_orders: DataFrame) -> DataFrame:
 
 
 def orphan_orders(cleaned_orders: DataFrame, cleaned_customers: DataFrame,
-                  hot_share: float | None = 0.0) -> DataFrame:
+                  hot_share: float | None = None) -> DataFrame:
     """Cleaned (order, customer) pairs whose customer id matches no cleaned customer row.
 
     Pairs are counted before the anti join, and the hot customer ids are
     resolved against a broadcast of their (few) customer keys.
     """
     pairs = cleaned_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("rows"))
-    if hot_share == 0.0:
-        hot_share = task_share(cleaned_orders.sparkSession)
-    keys = hot_keys(cleaned_orders.select("customer_id"), "customer_id", hot_share) if hot_share else []
+    share = hot_share or task_share(cleaned_orders.sparkSession)
+    keys = hot_keys(cleaned_orders.select("customer_id"), "customer_id", share)
     return anti_join_hot_split(pairs, cleaned_customers, "customer_id", keys).select(
         "order_id", "customer_id", "rows")
 

@@ -25,26 +25,27 @@ STAGED_COLUMNS = (
 
 def stage_orders(raw_orders: DataFrame, raw_customers: DataFrame, raw_payments: DataFrame,
                  high: float = HIGH_VALUE_THRESHOLD, medium: float = MEDIUM_VALUE_THRESHOLD,
-                 hot_share: float | None = 0.0) -> DataFrame:
+                 probe_hot_keys: bool = True, hot_share: float | None = None) -> DataFrame:
     """Cleaned orders LEFT JOIN cleaned customers LEFT JOIN per-order payments.
 
     A repeated customer id multiplies its orders (no deduplication); an
     order without a valid payment gets value 0 and NULL payment columns.
-    Customer ids holding at least ``hot_share`` of the orders are joined
-    apart (see :mod:`ordermart.operators.joins`); the default 0 derives the
-    share from the shuffle partition count, and ``None`` skips the probe.
+    Customer ids holding at least ``hot_share`` of the orders (by default
+    about one shuffle task's share) are joined apart, see
+    :mod:`ordermart.operators.joins`.
     """
     orders = clean_orders(raw_orders).drop("order_delivered_carrier_date")
     customers = clean_customers(raw_customers)
-    if hot_share == 0.0:
-        hot_share = task_share(orders.sparkSession)
-    keys = hot_keys(orders.select("customer_id"), "customer_id", hot_share) if hot_share else []
+    keys = []
+    if probe_hot_keys:
+        share = hot_share or task_share(orders.sparkSession)
+        keys = hot_keys(orders.select("customer_id"), "customer_id", share)
     with_customers = left_join_hot_split(orders, customers, "customer_id", keys)
     payments = order_payments(raw_payments)
     joined = with_customers.join(payments, "order_id", "left")
     value = F.coalesce(money("total_payment_value"), F.lit(0).cast("decimal(18,2)"))
     return joined.select(
-        *[c for c in STAGED_COLUMNS[:17]],
+        *STAGED_COLUMNS[:STAGED_COLUMNS.index("order_value")],
         money_out(value).alias("order_value"),
         "max_installments",
         "payment_methods_used",
