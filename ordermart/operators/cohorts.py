@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import money, money_out, percent_half_up
 from ordermart.functions.times import month_start
-from ordermart.operators.joins import hot_keys, left_join_hot_split, task_share
+from ordermart.operators.joins import hot_key_salts, skew_safe_join, task_share
 from ordermart.operators.rfm import rfm_population
 
 
@@ -17,16 +17,16 @@ def customer_cohorts(staged: DataFrame) -> DataFrame:
     Population: delivered, paid staged rows with a purchase time and a
     person id.  A person's cohort is the month of their first such
     purchase.  The per-person cohort table has one row per person; joining
-    it back to the order rows uses the hot-key split, because one person
-    may hold a large share of the orders.
+    it back to the order rows salts hot persons, because one person may
+    hold a large share of the orders.
     """
     rows = (rfm_population(staged).filter(F.col("customer_unique_id").isNotNull())
             .select("customer_unique_id", "order_id", "order_value",
                     month_start("order_purchase_timestamp").alias("order_month")))
     firsts = rows.groupBy("customer_unique_id").agg(F.min("order_month").alias("cohort_month"))
-    keys = hot_keys(rows.select("customer_unique_id"), "customer_unique_id",
-                    task_share(rows.sparkSession))
-    joined = left_join_hot_split(rows, firsts, "customer_unique_id", keys)
+    salts = hot_key_salts(rows.select("customer_unique_id"), "customer_unique_id",
+                          task_share(rows.sparkSession))
+    joined = skew_safe_join(rows, firsts, "customer_unique_id", "left", salts)
     since = F.months_between(F.col("order_month"), F.col("cohort_month")).cast("bigint")
     activity = joined.groupBy("cohort_month", since.alias("months_since_first")).agg(
         F.count_distinct("customer_unique_id").alias("active_customers"),

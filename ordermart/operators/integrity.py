@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import money, money_out
 from ordermart.functions.text import trim_spaces
 from ordermart.operators.cleaning import valid_payments
-from ordermart.operators.joins import anti_join_hot_split, hot_keys, task_share
+from ordermart.operators.joins import hot_key_salts, skew_safe_join, task_share
 
 
 def _raw_order_ids(raw_orders: DataFrame) -> DataFrame:
@@ -39,13 +39,12 @@ def orphan_orders(cleaned_orders: DataFrame, cleaned_customers: DataFrame,
                   hot_share: float | None = None) -> DataFrame:
     """Cleaned (order, customer) pairs whose customer id matches no cleaned customer row.
 
-    Pairs are counted before the anti join, and the hot customer ids are
-    resolved against a broadcast of their (few) customer keys.
+    Pairs are counted before the anti join, and hot customer ids are salted.
     """
     pairs = cleaned_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("rows"))
     share = hot_share or task_share(cleaned_orders.sparkSession)
-    keys = hot_keys(cleaned_orders.select("customer_id"), "customer_id", share)
-    return anti_join_hot_split(pairs, cleaned_customers, "customer_id", keys).select(
+    salts = hot_key_salts(cleaned_orders.select("customer_id"), "customer_id", share)
+    return skew_safe_join(pairs, cleaned_customers, "customer_id", "left_anti", salts).select(
         "order_id", "customer_id", "rows")
 
 

@@ -1,86 +1,87 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
-A sort-merge join sends every row of a key to one task, so a key holding a
-third of a table would make one task do a third of the work.  The helpers
-here find such hot keys with a pre-aggregated count (bounded by
-construction: at most ``1 / min_share`` keys can qualify), join the hot
-rows separately against a size-checked broadcast of their partner rows
-(or, beyond the size bound, a salted join that spreads each hot key over
-many tasks), and join the remaining rows normally.
+A shuffle join sends every row of a key to one task, so a key holding a
+third of a table would make one task do a third of the work.  Here hot
+keys are found with one ``freqItems`` pass (bounded counters per
+partition) and counted exactly with one grouping whose output has at most
+one row per candidate.  Each hot key then gets salt buckets in proportion
+to its share: its rows on the large side are spread over the buckets by a
+hash of the row, and its (few) rows on the other side are replicated once
+per bucket.  The join runs on (key, salt) in a single pass over both
+inputs; rows of ordinary keys keep salt 0.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the probe side's rows.
-DEFAULT_HOT_SHARE = 0.01
-# Bounds for the share derived from the session's shuffle partitions.
+# Bounds for the hot-key share derived from the session's shuffle partitions.
 MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.05
+# Largest number of salt buckets given to one key.
+MAX_SALT_BUCKETS = 1024
 
 
 def task_share(spark) -> float:
     """Share of rows above which one key outweighs a typical shuffle task."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1.0 / (2 * parts)))
-# Largest number of partner rows broadcast for the hot keys.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# Salt buckets used when the hot keys' partner rows are too many to broadcast.
-DEFAULT_SALT_BUCKETS = 64
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Values of ``key`` that may hold at least ``min_share`` of the rows (NULL excluded).
-
-    One pass of ``freqItems`` (bounded counters per partition) returns every
-    value above the share, plus possibly a few below it; at most about
-    ``1 / min_share`` values come back.  Treating an extra value as hot
-    only routes its rows through the broadcast path, so results never
-    depend on the list being exact.
-    """
-    found = df.select(key).stat.freqItems([key], min_share).first()
-    return [v for v in (found[0] or []) if v is not None]
-
-
-def _in_keys(key: str, keys: list) -> Column:
-    return F.coalesce(F.col(key).isin(keys), F.lit(False))
 
 
-def left_join_hot_split(left: DataFrame, right: DataFrame, key: str, keys: list,
-                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                        salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """``left.join(right, key, 'left')`` with the hot ``keys`` handled apart.
+def hot_key_salts(df: DataFrame, key: str, min_share: float) -> dict:
+    """Map each key holding at least ``min_share`` of the rows to its number of salt buckets.
 
-    Output rows and columns equal the plain left join.
+    A key with share s gets about s / min_share buckets (at least 2), so
+    each bucket carries roughly one task's worth of rows.  At most about
+    ``1 / min_share`` keys can qualify; NULL is never hot.
     """
-    if not keys:
-        return left.join(right, key, "left")
-    is_hot = _in_keys(key, keys)
-    cold = left.filter(~is_hot).join(right.filter(~is_hot), key, "left")
-    left_hot = left.filter(is_hot)
-    right_hot = right.filter(is_hot)
-    if right_hot.count() <= broadcast_rows:
-        hot = left_hot.join(F.broadcast(right_hot), key, "left")
-    else:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))
-        salted_left = left_hot.withColumn("_salt", salt.cast("int"))
-        salted_right = right_hot.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        hot = salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
-    return cold.unionByName(hot)
-
-
-def anti_join_hot_split(left: DataFrame, right_keys: DataFrame, key: str, keys: list) -> DataFrame:
-    """Rows of ``left`` whose ``key`` matches no value in ``right_keys`` (NULL never matches).
-
-    Hot keys are resolved against the few matching right-side keys, which
-    are at most ``len(keys)`` distinct values and so safe to broadcast.
+    found = df.select(key).stat.freqItems([key], min_share).first()[0] or []
+    candidates = [v for v in found if v is not None]
+    if not candidates:
+        return {}
+    slot = F.when(F.col(key).isin(candidates), F.col(key))
+    counts = df.groupBy(slot.alias("_k")).agg(F.count(F.lit(1)).alias("n")).collect()
+    total = sum(r["n"] for r in counts)
+    salts = {}
+    for r in counts:
+        if r["_k"] is not None and total and r["n"] >= total * min_share:
+            salts[r["_k"]] = min(MAX_SALT_BUCKETS, max(2, math.ceil(r["n"] / (total * min_share))))
+    return salts
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Keys holding at least ``min_share`` of the rows, most frequent first."""
+    salts = hot_key_salts(df, key, min_share)
+    return sorted(salts, key=lambda k: -salts[k])
+
+
+def _salt_of(key: str, salts: dict) -> Column:
+    """Salt bucket count of each row's key (1 for ordinary keys)."""
+    mapping = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
+    return F.coalesce(F.element_at(mapping, F.col(key)), F.lit(1))
+
+
+def _salted_sides(left: DataFrame, right: DataFrame, key: str, salts: dict):
+    buckets = _salt_of(key, salts)
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.withColumn("_salt", F.pmod(row_hash, buckets.cast("bigint")).cast("int"))
+    salted_right = right.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), (buckets - 1).cast("int"))))
+    return salted_left, salted_right
+
+
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                   salts: dict | None = None) -> DataFrame:
+    """``left.join(right, key, how)`` with hot keys of ``left`` salted.
+
+    ``how`` is 'left', 'inner' or 'left_anti'.  The result has the same rows
+    and columns as the plain join.
     """
-    right_keys = right_keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    if not keys:
-        return left.join(right_keys, key, "left_anti")
-    is_hot = _in_keys(key, keys)
-    cold = left.filter(~is_hot).join(right_keys.filter(~is_hot), key, "left_anti")
-    hot = left.filter(is_hot).join(F.broadcast(right_keys.filter(is_hot)), key, "left_anti")
-    return cold.unionByName(hot)
+    if how == "left_anti":
+        right = right.select(key).filter(F.col(key).isNotNull()).distinct()
+    if not salts:
+        return left.join(right, key, how)
+    salted_left, salted_right = _salted_sides(left, right, key, salts)
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from ordermart.functions.tiers import (
     HIGH_VALUE_THRESHOLD, MEDIUM_VALUE_THRESHOLD, value_tier)
 from ordermart.operators.cleaning import (
     CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL, clean_customers, clean_orders)
-from ordermart.operators.joins import hot_keys, left_join_hot_split, task_share
+from ordermart.operators.joins import hot_key_salts, skew_safe_join, task_share
 from ordermart.operators.payments import ORDER_PAYMENTS_SQL, order_payments
 
 STAGED_COLUMNS = (
@@ -36,11 +36,11 @@ def stage_orders(raw_orders: DataFrame, raw_customers: DataFrame, raw_payments:
     """
     orders = clean_orders(raw_orders).drop("order_delivered_carrier_date")
     customers = clean_customers(raw_customers)
-    keys = []
+    salts = {}
     if probe_hot_keys:
         share = hot_share or task_share(orders.sparkSession)
-        keys = hot_keys(orders.select("customer_id"), "customer_id", share)
-    with_customers = left_join_hot_split(orders, customers, "customer_id", keys)
+        salts = hot_key_salts(orders.select("customer_id"), "customer_id", share)
+    with_customers = skew_safe_join(orders, customers, "customer_id", "left", salts)
     payments = order_payments(raw_payments)
     joined = with_customers.join(payments, "order_id", "left")
     value = F.coalesce(money("total_payment_value"), F.lit(0).cast("decimal(18,2)"))

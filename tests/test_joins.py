@@ -1,8 +1,8 @@
-"""Skew-split joins return exactly the rows of the plain joins."""
+"""Skew-safe joins return exactly the rows of the plain joins."""
 
 from __future__ import annotations
 
-from ordermart.operators.joins import anti_join_hot_split, hot_keys, left_join_hot_split
+from ordermart.operators.joins import hot_key_salts, hot_keys, skew_safe_join
 from tests.compare import assert_same_rows
 
 
@@ -16,26 +16,38 @@ def _frames(spark):
     return left, right
 
 
-def test_hot_keys_finds_the_heavy_key(spark):
+def test_hot_keys_and_salts(spark):
     left, _ = _frames(spark)
-    assert "h" in hot_keys(left, "k", 0.1)
+    salts = hot_key_salts(left, "k", 0.1)
+    assert hot_keys(left, "k", 0.1)[0] == "h"
+    assert salts["h"] == 8  # 300 of 400 rows at 10% per bucket
+    assert None not in salts
 
 
-def test_left_join_broadcast_path(spark):
+def test_salted_left_join(spark):
     left, right = _frames(spark)
     want = left.join(right, "k", "left").collect()
-    assert_same_rows(left_join_hot_split(left, right, "k", ["h", "d"]), want,
-                     columns=["k", "id", "v"])
+    got = skew_safe_join(left, right, "k", "left", {"h": 7, "d": 3})
+    assert_same_rows(got, want, columns=["k", "id", "v"])
 
 
-def test_left_join_salted_path(spark):
+def test_salted_inner_join(spark):
     left, right = _frames(spark)
-    want = left.join(right, "k", "left").collect()
-    got = left_join_hot_split(left, right, "k", ["h", "d"], broadcast_rows=0, salt_buckets=7)
+    want = left.join(right, "k", "inner").collect()
+    got = skew_safe_join(left, right, "k", "inner", {"h": 5})
     assert_same_rows(got, want, columns=["k", "id", "v"])
 
 
-def test_anti_join_hot_split(spark):
+def test_salted_anti_join(spark):
     left, right = _frames(spark)
     want = left.join(right.filter("k IS NOT NULL"), "k", "left_anti").collect()
-    assert_same_rows(anti_join_hot_split(left, right, "k", ["h", "b"]), want, columns=["k", "id"])
+    got = skew_safe_join(left, right, "k", "left_anti", {"h": 4, "b": 2})
+    assert_same_rows(got, want, columns=["k", "id"])
+
+
+def test_hot_rows_spread_over_buckets(spark):
+    left, right = _frames(spark)
+    salted = skew_safe_join(left, right, "k", "left", {"h": 4})
+    # Each hot-key row still appears once, with its single partner.
+    assert salted.filter("k = 'h'").count() == 300
+    assert salted.filter("k = 'h' AND v = 1").count() == 300
