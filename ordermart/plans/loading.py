@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,22 @@ def load_raw_tables(spark: SparkSession, landing: dict[str, str], root: str, loa
     derived from the landed bytes (about 512 MiB per bucket file).
     """
     if buckets is None:
-        buckets = bucket_count(sum(dataset_bytes(spark, p) for p in landing.values()))
+        with ThreadPoolExecutor(max_workers=len(landing)) as pool:
+            buckets = bucket_count(sum(pool.map(lambda p: dataset_bytes(spark, p),
+                                                landing.values())))
     create_layers(spark, root, buckets=buckets)
     rejects_root = rejects_root or f"{root.rstrip('/')}/rejects"
-    rows = []
-    for spec in DATASETS:
+
+    def load_one(spec):
         result = load_table(
             spark, landing[spec.name], spec, loaded_at,
-            lambda df, spec=spec: replace_raw_table(spark, root, spec, df, buckets),
-            max_rejects)
+            lambda df: replace_raw_table(spark, root, spec, df, buckets), max_rejects)
         result.rejects.write.mode("overwrite").parquet(f"{rejects_root}/{spec.table}")
-        rows.append((result.table_name, result.loaded_rows, result.rejected_rows, result.status))
+        return result.table_name, result.loaded_rows, result.rejected_rows, result.status
+
+    # The tables are independent, so their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        rows = list(pool.map(load_one, DATASETS))
     return spark.createDataFrame(rows, LOAD_SUMMARY_SCHEMA)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ log = logging.getLogger(__name__)
 
 STEPS = ("size", "load", "stage", "mart", "tests", "publish")
 SUMMARY_SCHEMA = "step string, status string, rows bigint"
-RUN_LOG_SCHEMA = "run_id string, run_date timestamp_ntz, as_of string, completed_steps array<string>"
+RUN_LOG_SCHEMA = ("run_id string, run_date timestamp_ntz, as_of string, "
+                  "completed_steps array<string>, step_seconds map<string, double>")
 PUBLISHED_TABLES = ("mart_sales_analytics", "sales_by_state_month")
 
 
@@ -34,16 +36,19 @@ def daily_refresh(spark: SparkSession, landing: dict[str, str], warehouse: str,
     prepare(spark)
     run_id = uuid.uuid4().hex
     results: dict[str, tuple[str, int | None]] = {}
+    seconds: dict[str, float] = {}
 
     def run(step, fn):
         if any(status != "succeeded" for status, _ in results.values()):
             results[step] = ("skipped", None)
             return None
+        start = time.perf_counter()
         try:
             ok, rows, value = fn()
         except Exception as exc:  # a failing step is reported, later steps are skipped
             log.error("step %s failed: %s", step, exc)
             ok, rows, value = False, None, None
+        seconds[step] = round(time.perf_counter() - start, 3)
         results[step] = ("succeeded" if ok else "failed", rows)
         return value
 
@@ -106,7 +111,7 @@ def daily_refresh(spark: SparkSession, landing: dict[str, str], warehouse: str,
     run_date = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     log.info("refresh run %s for %s on %s completed steps: %s", run_id, as_of,
              run_date.isoformat(), ", ".join(completed))
-    spark.createDataFrame([(run_id, run_date, as_of, completed)], RUN_LOG_SCHEMA).write.mode(
+    spark.createDataFrame([(run_id, run_date, as_of, completed, seconds)], RUN_LOG_SCHEMA).write.mode(
         "append").parquet(f"{warehouse.rstrip('/')}/_runs")
     rows = [(s, *results[s]) for s in STEPS]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)

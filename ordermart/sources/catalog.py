@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,8 +125,14 @@ def stage_version(spark: SparkSession, root: str, tables: dict[str, DataFrame])
     """Write every table into a new, not yet visible version folder; return its path."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{version}/{name}")
+
+    # Independent tables: their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(write, tables.items()))
     return version
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,28 +62,32 @@ def ingest_datasets(spark: SparkSession, sources: dict[str, str], publish_root:
     with ``manifest_path`` a lineage row per published dataset is appended
     there, with the row count observed while writing.
     """
-    summary, lineage = [], []
-    for spec in specs:
+    def ingest_one(spec: DatasetSpec):
         path = sources.get(spec.name)
         try:
             df = read_text_csv(spark, path) if path else None
         except AnalysisException:
             df = None
         if df is None:
-            summary.append((spec.name, None, None, "skipped", f"no file for {spec.name}"))
-            continue
+            return (spec.name, None, None, "skipped", f"no file for {spec.name}"), None
         try:
             rows, _ = validate(df, spec)
             observed = Observation(f"publish_{spec.name}")
             publish_csv(df, f"{publish_root.rstrip('/')}/{spec.name}", observed)
             published = int(observed.get["rows"])
             published_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            lineage.append((spec.name, path.rstrip("/").rsplit("/", 1)[-1], published_at,
-                            published, len(df.columns), job_name))
-            summary.append((spec.name, rows, len(df.columns), "success", None))
+            lineage_row = (spec.name, path.rstrip("/").rsplit("/", 1)[-1], published_at,
+                           published, len(df.columns), job_name)
+            return (spec.name, rows, len(df.columns), "success", None), lineage_row
         except Exception as exc:  # one dataset's failure must not stop the others
             log.error("dataset %s failed: %s", spec.name, exc)
-            summary.append((spec.name, None, len(df.columns), "failed", str(exc)[:500]))
+            return (spec.name, None, len(df.columns), "failed", str(exc)[:500]), None
+
+    # Datasets are independent, so their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        results = list(pool.map(ingest_one, specs))
+    summary = [r for r, _ in results]
+    lineage = [m for _, m in results if m is not None]
     if manifest_path and lineage:
         append_manifest(spark, manifest_path, lineage)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
