@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +73,27 @@ def rfm_scores(values: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     Equal measures are ordered by person, state and city (NULLs last), so
     equal customers can get different scores; recency scores 6 minus its
     ascending quintile so the most recent get 5.
+
+    The values are pinned once with a row id; each measure is then ranked
+    on a narrow projection (row id, groups, measure, tie-breakers), the
+    three rankings run as concurrent Spark jobs, and their scores are joined
+    back by row id.
     """
-    values = values.checkpoint(eager=True)  # reused by three rankings
-    scored = exact_ntile(values, 5, [F.col("recency_days").asc_nulls_last(), *_tie_breakers()],
-                         "_r", group_by)
-    scored = exact_ntile(scored, 5, [F.col("frequency_orders").asc_nulls_last(),
-                                     *_tie_breakers()], "frequency_score", group_by)
-    scored = exact_ntile(scored, 5, [F.col("monetary_total").asc_nulls_last(),
-                                     *_tie_breakers()], "monetary_score", group_by)
-    scored = scored.withColumn("recency_score", (6 - F.col("_r")).cast("bigint")).drop("_r")
+    pinned = values.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+    def rank(measure: str, output: str) -> DataFrame:
+        narrow = pinned.select("_rid", *group_by, measure, *GRAIN)
+        order = [F.col(measure).asc_nulls_last(), *_tie_breakers()]
+        return exact_ntile(narrow, 5, order, output, group_by).select("_rid", output)
+
+    measures = (("recency_days", "_r"), ("frequency_orders", "frequency_score"),
+                ("monetary_total", "monetary_score"))
+    with ThreadPoolExecutor(max_workers=len(measures)) as pool:
+        ranked = list(pool.map(lambda m: rank(*m), measures))
+    scored = pinned
+    for scores in ranked:
+        scored = scored.join(scores, "_rid")
+    scored = scored.withColumn("recency_score", (6 - F.col("_r")).cast("bigint"))
     scored = scored.withColumn(
         "rfm_total_score",
         F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score"))

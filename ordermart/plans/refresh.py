@@ -12,13 +12,15 @@ import datetime as _dt
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import cleaning, mart, quality, sales, staging
 from ordermart.plans.loading import load_raw_tables
 from ordermart.session import prepare
-from ordermart.sources.catalog import commit_version, stage_version
+from ordermart.sources.catalog import (
+    commit_version, new_version, stage_version, write_version_table)
 from ordermart.sources.landing import file_size_check
 
 log = logging.getLogger(__name__)
@@ -78,12 +80,16 @@ def daily_refresh(spark: SparkSession, landing: dict[str, str], warehouse: str,
     staged = run("stage", stage)
 
     def build_mart():
-        segmented = mart.segmented_customers(staged, as_of)
+        version = new_version(publish_root)
         summary = sales.sales_by_state_month(staged)
-        version = stage_version(spark, publish_root, {
-            "mart_sales_analytics": mart.customer_mart(segmented, summary, as_of),
-            "sales_by_state_month": summary,
-        })
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            # The summary is written while the customers are scored.
+            summary_written = pool.submit(write_version_table, version, "sales_by_state_month",
+                                          summary)
+            segmented = mart.segmented_customers(staged, as_of)
+            write_version_table(version, "mart_sales_analytics",
+                                mart.customer_mart(segmented, summary, as_of))
+            summary_written.result()
         rows = spark.read.parquet(f"{version}/mart_sales_analytics").count()
         return True, rows, version
 

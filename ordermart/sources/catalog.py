@@ -121,18 +121,23 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{version}/{table}")
 
 
-def stage_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write every table into a new, not yet visible version folder; return its path."""
+def new_version(root: str) -> str:
+    """Path of a new, not yet visible version folder under ``root``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+
 
-    def write(item):
-        name, df = item
-        df.write.mode("errorifexists").parquet(f"{version}/{name}")
+def write_version_table(version: str, name: str, df: DataFrame) -> None:
+    """Write one table of a version (never overwriting a table already written there)."""
+    df.write.mode("errorifexists").parquet(f"{version}/{name}")
 
+
+def stage_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write every table into a new, not yet visible version folder; return its path."""
+    version = new_version(root)
     # Independent tables: their writes run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        list(pool.map(write, tables.items()))
+        list(pool.map(lambda item: write_version_table(version, *item), tables.items()))
     return version
 
 
