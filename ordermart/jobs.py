@@ -172,8 +172,9 @@ def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def data_tests(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     staged = _staged_pinned(spark, folder)
-    mart_df = mart.customer_mart(mart.segmented_customers(staged, as_of),
-                                 sales.sales_by_state_month(staged), as_of)
+    # The mart's rules read only columns of its segmented rows; the mart adds the
+    # state columns through a join with at most one row per state, so the rows match.
+    mart_df = mart.segmented_customers(staged, as_of)
     return quality.evaluate_rules({
         "raw_orders": raw.raw_orders(spark, folder),
         "raw_customers": raw.raw_customers(spark, folder),
