@@ -45,26 +45,38 @@ def _staged_pinned(spark: SparkSession, folder: str) -> DataFrame:
 # --- cleaning -----------------------------------------------------------------
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders trimmed, status normalized, unusable rows dropped, times parsed, delivery facts
+    derived.
+    """
     return cleaning.clean_orders(raw.raw_orders(prepare(spark), folder))
 
 
 def unusable_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows that cleaning drops, unchanged, each with the first reason (quarantine)."""
     return cleaning.unusable_orders(raw.raw_orders(prepare(spark), folder))
 
 
 def unparseable_order_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order time column: kept rows whose present text does not parse, with the smallest
+    example.
+    """
     return cleaning.unparseable_order_times(raw.raw_orders(prepare(spark), folder))
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customers with NULL ids dropped, text trimmed and states upper-cased; repeats kept."""
     return cleaning.clean_customers(raw.raw_customers(prepare(spark), folder))
 
 
 def valid_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows that count toward an order: a present order id and a positive amount."""
     return cleaning.valid_payments(raw.raw_payments(prepare(spark), folder))
 
 
 def order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: exact payment total, most installments, distinct methods and the largest
+    payment's type.
+    """
     return payments.order_payments(raw.raw_payments(prepare(spark), folder))
 
 
@@ -78,46 +90,59 @@ def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_values(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Recency, frequency, monetary and delivery facts per person, state and city at ``as_of``."""
     return rfm.rfm_values(_staged(spark, folder), as_of)
 
 
 def rfm_scores(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """RFM values with exact quintile scores and their total."""
     return rfm.rfm_scores(rfm.rfm_values(_staged(spark, folder), as_of))
 
 
 def rfm_segments(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Scored RFM rows with their segment from the first matching rule."""
     return mart.segmented_customers(_staged(spark, folder), as_of)
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """RFM scores from approximate quintile cut-offs, where equal measures score equal."""
     return rfm.approx_rfm_scores(rfm.rfm_values(_staged(spark, folder), as_of))
 
 
 def sales_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders by customer state and purchase month: counts, revenue, mean and median,
+    tiers, delivery, payment types.
+    """
     return sales.sales_by_state_month(_staged(spark, folder))
 
 
 def monthly_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders per purchase month across all states."""
     return sales.monthly_sales_totals(_staged(spark, folder))
 
 
 def state_sales_this_month(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Each state's delivered orders, revenue and on-time share for the month of ``as_of``."""
     return sales.state_sales_this_month(sales.sales_by_state_month(_staged(spark, folder)), as_of)
 
 
 def delivery_performance_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time share, mean delivery days and deliveries missing a time, per state."""
     return sales.delivery_performance_by_state(_staged(spark, folder))
 
 
 def approx_median_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median order value per state and month, with bounded rank error."""
     return sales.approx_median_order_value(_staged(spark, folder))
 
 
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct buying persons per state and month (HyperLogLog++)."""
     return sales.approx_unique_customers(_staged(spark, folder))
 
 
 def customer_mart(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The customer RFM mart with the state's sales this month, in segment-priority order."""
     staged = _staged_pinned(spark, folder)
     return mart.customer_mart(mart.segmented_customers(staged, as_of),
                               sales.sales_by_state_month(staged), as_of)
@@ -125,41 +150,50 @@ def customer_mart(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -
 
 def top_priority_customers(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
                            k: int = TOP_K) -> DataFrame:
+    """The first ``k`` mart customers in priority order, numbered, for a call list."""
     staged = _staged(spark, folder)
     segmented = mart.segmented_customers(staged, as_of)
     return mart.top_priority_customers(segmented, k)
 
 
 def segment_counts(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Customers, spend and mean total score per state and segment."""
     return mart.segment_counts(mart.segmented_customers(_staged(spark, folder), as_of))
 
 
 def rfm_score_grid(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Customers per score triple, with the triple's segment."""
     return mart.rfm_score_grid(mart.segmented_customers(_staged(spark, folder), as_of))
 
 
 def duplicate_person_rows(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Persons with several mart rows because their orders carry different addresses."""
     # The mart's extra columns do not change which persons repeat.
     return mart.duplicate_person_rows(mart.segmented_customers(_staged(spark, folder), as_of))
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers moved between segments from one quarter end to the next."""
     return mart.segment_migration(_staged(spark, folder), MIGRATION_FROM_AS_OF, MIGRATION_TO_AS_OF)
 
 
 def mart_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment sizes and mean spend for each past month end, as a catch-up run would give them."""
     return mart.mart_backfill(_staged(spark, folder), BACKFILL_AS_OF)
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of buyers by first-purchase month and months since."""
     return cohorts.customer_cohorts(_staged(spark, folder))
 
 
 def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, revenue and installments per month and primary payment type."""
     return sales.payment_mix_by_month(_staged(spark, folder))
 
 
 def delivery_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered rows per state and delay class against the promised date."""
     return sales.delivery_delay_profile(_staged(spark, folder))
 
 
@@ -171,6 +205,7 @@ def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def data_tests(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The 34 data rules on raw, staged and mart rows, one row per rule with its failure count."""
     staged = _staged_pinned(spark, folder)
     # The mart's rules read only columns of its segmented rows; the mart adds the
     # state columns through a join with at most one row per state, so the rows match.
@@ -185,47 +220,56 @@ def data_tests(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> D
 
 
 def not_null_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows breaking a not-null rule, naming the empty columns."""
     return quality.not_null_failures(_staged(spark, folder))
 
 
 def unique_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids staged more than once, with the raw rows carrying them."""
     return quality.unique_failures(_staged(spark, folder), raw.raw_orders(spark, folder))
 
 
 def accepted_values_failures(spark: SparkSession, folder: str,
                              as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Values outside the accepted lists for status, value tier and segment, with row counts."""
     staged = _staged_pinned(spark, folder)
     # Segment values come from the segmented rows the mart is built from.
     return quality.accepted_values_failures(staged, mart.segmented_customers(staged, as_of))
 
 
 def nonpositive_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders with no positive value, with how many raw payment rows they have."""
     return quality.nonpositive_orders(_staged(spark, folder), raw.raw_payments(spark, folder))
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and required column: rows, columns, presence, NULL share and warning."""
     from ordermart.sources.datasets import DATASETS
     prepare(spark)
     return quality.dataset_profile({d.name: raw.read_table(spark, folder, d.table) for d in DATASETS})
 
 
 def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid payments whose order never arrived, per order id."""
     prepare(spark)
     return integrity.orphan_payments(raw.raw_payments(spark, folder), raw.raw_orders(spark, folder))
 
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews whose order id matches no raw order."""
     prepare(spark)
     return integrity.orphan_reviews(raw.raw_reviews(spark, folder), raw.raw_orders(spark, folder))
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders whose customer id matches no customer record."""
     prepare(spark)
     return integrity.orphan_orders(cleaning.clean_orders(raw.raw_orders(spark, folder)),
                                    cleaning.clean_customers(raw.raw_customers(spark, folder)))
 
 
 def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids on several customer rows, with versions and orders affected."""
     prepare(spark)
     return integrity.duplicate_customer_ids(
         cleaning.clean_customers(raw.raw_customers(spark, folder)),
@@ -233,30 +277,36 @@ def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows per raw table."""
     return integrity.duplicate_raw_rows(_raw_tables(prepare(spark), folder))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's valid payment total against its staged order value."""
     staged = _staged(spark, folder)
     return integrity.payment_reconciliation(
         payments.order_payments(raw.raw_payments(spark, folder)), staged)
 
 
 def order_value_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders per value tier with counts, totals and value ranges."""
     return integrity.order_value_tiers(_staged(spark, folder))
 
 
 def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders and rows per purchase month and normalized status."""
     return integrity.order_status_by_month(cleaning.clean_orders(raw.raw_orders(prepare(spark), folder)))
 
 
 # --- monitoring and catalog reports ------------------------------------------
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and latest load time per raw table."""
     return monitoring.load_audit(_raw_tables(prepare(spark), folder))
 
 
 def skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How unevenly each raw table spreads over its distribution key."""
     from pyspark.sql import functions as F
     tables = _raw_tables(prepare(spark), folder)
     slices = {name: F.trim(F.col(key)) for name, key in monitoring.RAW_TABLE_KEYS.items()}
@@ -265,14 +315,17 @@ def skew_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def slowest_queries(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
                     k: int = 20) -> DataFrame:
+    """The longest warehouse queries started in the day before ``as_of``."""
     return monitoring.slowest_queries(raw.query_log(prepare(spark), folder), as_of, k)
 
 
 def product_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, mean weight and photos per normalized category."""
     return catalog_reports.product_catalog_summary(raw.raw_products(prepare(spark), folder))
 
 
 def review_scores_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Review counts, mean score and low-score share by on-time delivery."""
     staged = _staged(spark, folder)
     return catalog_reports.review_scores_by_delivery(raw.raw_reviews(spark, folder), staged)
 
