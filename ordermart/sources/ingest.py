@@ -29,7 +29,11 @@ MANIFEST_SCHEMA = ("dataset string, source_file string, published_at timestamp_n
 
 
 class ValidationError(ValueError):
-    pass
+    """A dataset failed validation; ``rows`` is its row count when it was counted."""
+
+    def __init__(self, message: str, rows: int | None = None):
+        super().__init__(message)
+        self.rows = rows
 
 
 def validate(df: DataFrame, spec: DatasetSpec) -> tuple[int, dict[str, int]]:
@@ -44,7 +48,7 @@ def validate(df: DataFrame, spec: DatasetSpec) -> tuple[int, dict[str, int]]:
                    *[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required]).first()
     rows = int(stats["_rows"])
     if rows == 0:
-        raise ValidationError("no rows")
+        raise ValidationError("no rows", rows=0)
     nulls = {c: int(stats[c]) for c in spec.required}
     for c, n in nulls.items():
         if n > rows * NULL_WARN_SHARE:
@@ -81,7 +85,8 @@ def ingest_datasets(spark: SparkSession, sources: dict[str, str], publish_root:
             return (spec.name, rows, len(df.columns), "success", None), lineage_row
         except Exception as exc:  # one dataset's failure must not stop the others
             log.error("dataset %s failed: %s", spec.name, exc)
-            return (spec.name, None, len(df.columns), "failed", str(exc)[:500]), None
+            rows = exc.rows if isinstance(exc, ValidationError) else None
+            return (spec.name, rows, len(df.columns), "failed", str(exc)[:500]), None
 
     # Datasets are independent, so their Spark jobs are submitted side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
