@@ -66,3 +66,13 @@ def test_segment_examples(spark):
 def test_trim_keeps_tabs(spark):
     df = spark.createDataFrame([(" \tx\t ",)], "s string")
     assert df.select(F.trim("s")).first()[0] == "\tx\t"
+
+
+def test_segment_priority_order(spark):
+    from ordermart.functions import SEGMENT_PRIORITY, segment_priority
+    names = [*SEGMENT_PRIORITY, "SOMETHING_ELSE", None]
+    df = spark.createDataFrame([(n,) for n in names], "s string")
+    got = [r[0] for r in df.select(segment_priority("s")).collect()]
+    assert got == [*SEGMENT_PRIORITY.values(), 10, 10]
+    assert sorted(SEGMENT_PRIORITY, key=SEGMENT_PRIORITY.get)[:3] == [
+        "CHAMPION", "CANNOT_LOSE", "AT_RISK"]
