@@ -293,6 +293,11 @@ def order_value_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.order_value_tiers(_staged(spark, folder))
 
 
+def order_lifecycle_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month, median hour lags between order milestones; negative lags apart."""
+    return integrity.order_lifecycle_lags(cleaning.clean_orders(raw.raw_orders(prepare(spark), folder)))
+
+
 def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders and rows per purchase month and normalized status."""
     return integrity.order_status_by_month(cleaning.clean_orders(raw.raw_orders(prepare(spark), folder)))
@@ -377,6 +382,7 @@ def reference_sql() -> dict[str, str]:
         "payment_reconciliation": integrity.PAYMENT_RECONCILIATION_SQL.format(**ctx),
         "order_value_tiers": integrity.ORDER_VALUE_TIERS_SQL.format(**ctx),
         "order_status_by_month": integrity.ORDER_STATUS_BY_MONTH_SQL.format(**ctx),
+        "order_lifecycle_lags": integrity.ORDER_LIFECYCLE_LAGS_SQL.format(**ctx),
         "load_audit": monitoring.LOAD_AUDIT_SQL,
         "skew_report": monitoring.SKEW_REPORT_SQL,
         "slowest_queries": monitoring.SLOWEST_QUERIES_SQL.format(as_of=REPORT_AS_OF, k=20),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import money, money_out
 from ordermart.functions.text import trim_spaces
+from ordermart.functions.times import hour_boundaries
 from ordermart.operators.cleaning import valid_payments
 from ordermart.operators.joins import hot_key_salts, skew_safe_join, task_share
 
@@ -109,6 +110,27 @@ def order_value_tiers(staged: DataFrame) -> DataFrame:
     )
 
 
+def order_lifecycle_lags(cleaned_orders: DataFrame) -> DataFrame:
+    """Per purchase month: median hour lags between order milestones, negatives apart.
+
+    Lags count hour boundaries crossed: purchase to approval, approval to
+    carrier hand-over, hand-over to delivery.  Medians use non-negative
+    lags only; rows with any negative lag are counted in ``negative_lag_rows``.
+    """
+    lags = {
+        "approval": hour_boundaries("order_purchase_timestamp", "order_approved_at"),
+        "carrier": hour_boundaries("order_approved_at", "order_delivered_carrier_date"),
+        "delivery": hour_boundaries("order_delivered_carrier_date", "order_delivered_customer_date"),
+    }
+    rows = cleaned_orders.filter(F.col("order_month").isNotNull()).select(
+        "order_month", *[v.alias(k) for k, v in lags.items()])
+    return rows.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        *[F.median(F.when(F.col(k) >= 0, F.col(k))).alias(f"median_{k}_hours") for k in lags],
+        F.count_if(F.greatest(*[F.col(k) < 0 for k in lags])).alias("negative_lag_rows"),
+    )
+
+
 def order_status_by_month(cleaned_orders: DataFrame) -> DataFrame:
     """Distinct orders and rows per purchase month and normalized status."""
     return cleaned_orders.groupBy("order_month", "order_status").agg(
@@ -182,3 +204,23 @@ ORDER_STATUS_BY_MONTH_SQL = """
 SELECT order_month, order_status, count(DISTINCT order_id) AS orders, count(*) AS order_rows
 FROM ({clean_orders}) GROUP BY order_month, order_status
 """
+
+ORDER_LIFECYCLE_LAGS_SQL = """
+WITH c AS ({clean_orders}),
+l AS (
+  SELECT order_month,
+    date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_approved_at AS DATE)) * 24
+      + hour(order_approved_at) - hour(order_purchase_timestamp) AS approval,
+    date_diff('day', CAST(order_approved_at AS DATE), CAST(order_delivered_carrier_date AS DATE)) * 24
+      + hour(order_delivered_carrier_date) - hour(order_approved_at) AS carrier,
+    date_diff('day', CAST(order_delivered_carrier_date AS DATE),
+              CAST(order_delivered_customer_date AS DATE)) * 24
+      + hour(order_delivered_customer_date) - hour(order_delivered_carrier_date) AS delivery
+  FROM c WHERE order_month IS NOT NULL)
+SELECT order_month, count(*) AS order_rows,
+       CAST(median(approval) FILTER (WHERE approval >= 0) AS DOUBLE) AS median_approval_hours,
+       CAST(median(carrier) FILTER (WHERE carrier >= 0) AS DOUBLE) AS median_carrier_hours,
+       CAST(median(delivery) FILTER (WHERE delivery >= 0) AS DOUBLE) AS median_delivery_hours,
+       count(*) FILTER (WHERE approval < 0 OR carrier < 0 OR delivery < 0) AS negative_lag_rows
+FROM l GROUP BY order_month
+"""
