@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import checkpoint_dir, shuffle_partitions
+from ordermart.session import checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -49,10 +49,13 @@ def exact_ntile(df: DataFrame, tiles: int, order_by: Sequence[Column],
     """
     spark = df.sparkSession
     checkpoint_dir(spark)  # fail early when no shared folder is configured
-    parts = partitions or shuffle_partitions(spark)
     groups = [F.col(g) for g in group_by]
     order = [*[g.asc_nulls_last() for g in groups], *order_by]
-    numbered = (df.repartitionByRange(parts, *order)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges;
+    # merged partitions are still contiguous ranges, so positions stay ordered.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    numbered = (ranged
                 .sortWithinPartitions(*order)
                 .withColumn("_row_id", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
