@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
-    bpe, exact_copies, packing, quality, sharding, token_files, toxicity)
+    bpe, exact_copies, fingerprints, packing, personal_data, quality, sharding, token_files, toxicity)
 from ordermart.llm.text import is_held_out
 from ordermart.session import prepare, work_dir
 
@@ -72,3 +72,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
+
+
+# Kinds whose spans make up the base digest.
+BASE_KINDS = ("email", "ip", "card", "phone")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, counted by kind and listed."""
+    found = _table(spark, folder, "documents").select(
+        "doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint beside those of an edited copy and of the next document."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
