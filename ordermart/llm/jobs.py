@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
-    bpe, exact_copies, fingerprints, packing, personal_data, quality, sharding, token_files, toxicity)
+    bpe, exact_copies, fingerprints, near_copies, packing, personal_data, quality, sharding, token_files, toxicity)
 from ordermart.llm.text import is_held_out
 from ordermart.session import prepare, work_dir
 
@@ -95,6 +95,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         listed(F.col("found")).alias("spans"))
 
 
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of texts that share 85% of their four-word shingles."""
+    return near_copies.near_copy_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint beside those of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
