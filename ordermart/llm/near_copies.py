@@ -179,19 +179,20 @@ def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """Components of ``nodes`` under all their links, as (id, component)."""
-    postings = nodes.select("id", "size", F.size("shared").alias("common"),
-                            F.explode(F.col("prefixes")[0]).alias("shingle"))
-    # No overlap exceeds the shingles that a text has in common with any other.
-    possible = _similar(F.least("a_common", "b_common"), percent)
+    postings = (nodes.select("id", "size", F.size("shared").alias("common"),
+                             F.posexplode(F.col("prefixes")[0]).alias("place", "shingle"))
+                .withColumn("left", F.col("common") - F.col("place")).drop("common", "place"))
+    # From the first shingle that two texts have in common, no more can follow than either has left.
+    possible = _similar(F.least("a_left", "b_left"), percent)
 
     def named(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnsRenamed({"id": name, "size": f"{name}_size", "common": f"{name}_common",
+        return rows.withColumnsRenamed({"id": name, "size": f"{name}_size", "left": f"{name}_left",
                                         "component": f"{name}_component"})
 
-    leaders = postings.groupBy("shingle").agg(F.min(F.struct("id", "size", "common")).alias("lead"))
+    leaders = postings.groupBy("shingle").agg(F.min(F.struct("id", "size", "left")).alias("lead"))
     pairs = (named(postings, "b").join(leaders.select("shingle", F.col("lead.id").alias("a"),
                                                       F.col("lead.size").alias("a_size"),
-                                                      F.col("lead.common").alias("a_common")), "shingle")
+                                                      F.col("lead.left").alias("a_left")), "shingle")
              .where((F.col("a") != F.col("b")) & possible).select("a", "b").distinct())
     links = _verified(pairs, nodes, percent).checkpoint()
     components = connected_components(links).checkpoint()
