@@ -8,35 +8,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources.bulk_load import DEFAULT_MAX_REJECTS, load_table, parse_landed
-from ordermart.sources.catalog import bucket_count, create_layers, replace_raw_table
-from ordermart.sources.landing import dataset_bytes
+from ordermart.sources.catalog import create_layers, replace_raw_table
 from ordermart.sources.datasets import DATASETS
 
 LOAD_SUMMARY_SCHEMA = "table_name string, loaded_rows bigint, rejected_rows bigint, status string"
 
 
 def load_raw_tables(spark: SparkSession, landing: dict[str, str], root: str, loaded_at,
-                    max_rejects: int = DEFAULT_MAX_REJECTS, buckets: int | None = None,
+                    max_rejects: int = DEFAULT_MAX_REJECTS,
                     rejects_root: str | None = None) -> DataFrame:
     """Bulk-load each landed dataset into its raw table; one summary row per table.
 
     Schemas and tables are created if absent.  A table with ``max_rejects``
     or more rejected rows keeps its previous contents (status 'failed').
     Rejected rows are written under ``rejects_root`` (default
-    ``<root>/rejects``) for inspection.  ``buckets`` defaults to a count
-    derived from the landed bytes (about 512 MiB per bucket file).
+    ``<root>/rejects``) for inspection.
     """
-    if buckets is None:
-        with ThreadPoolExecutor(max_workers=len(landing)) as pool:
-            buckets = bucket_count(sum(pool.map(lambda p: dataset_bytes(spark, p),
-                                                landing.values())))
-    create_layers(spark, root, buckets=buckets)
+    create_layers(spark, root)
     rejects_root = rejects_root or f"{root.rstrip('/')}/rejects"
 
     def load_one(spec):
         result = load_table(
             spark, landing[spec.name], spec, loaded_at,
-            lambda df: replace_raw_table(spark, root, spec, df, buckets), max_rejects)
+            lambda df: replace_raw_table(spark, root, spec, df), max_rejects)
         result.rejects.write.mode("overwrite").parquet(f"{rejects_root}/{spec.table}")
         return result.table_name, result.loaded_rows, result.rejected_rows, result.status
 

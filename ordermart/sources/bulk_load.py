@@ -3,7 +3,9 @@
 Files are read by position as text.  A row is rejected when a numeric
 field does not parse or a text field holds more UTF-8 bytes than its
 declared width; the reason names the first offending column in table
-order, e.g. ``review_comment_message:width``.  The parse is checkpointed
+order, e.g. ``review_comment_message:width``.  A row with fewer or more
+fields than the table is rejected as ``too_few_fields`` or
+``too_many_fields``, whatever its values.  The parse is checkpointed
 once to the shared folder, so counting rejects, keeping them and writing
 the loaded rows all read the same rows without parsing the CSV again.
 """
@@ -22,25 +24,37 @@ from ordermart.sources.datasets import DatasetSpec
 DEFAULT_MAX_REJECTS = 100
 
 
+# Text of a number: no type suffixes, no NaN, no infinity.
+NUMBER_TEXT = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+
+
+def field_count(record: Column) -> Column:
+    """Fields of a CSV record; commas within quotes end none."""
+    bare = F.regexp_replace(record, r'"(?:[^"]++|"")*+"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
 def _offence(spec: DatasetSpec) -> Column:
-    """First offending column of a text row, as 'column:width' or 'column:type'."""
-    expr = None
+    """Why a text row can't load: its field count, or 'column:width' or 'column:type'."""
+    expr = F.when(F.col("_malformed").isNotNull(), F.when(F.col("_field_count") < len(spec.columns), "too_few_fields")
+                  .otherwise("too_many_fields"))
     for c in spec.columns:
         text = F.col(c.name)
         if c.type == "string":
             bad = text.isNotNull() & (F.octet_length(text) > c.width) if c.width else F.lit(False)
             reason = f"{c.name}:width"
         else:
-            bad = text.isNotNull() & text.try_cast(c.type).isNull()
+            bad = text.isNotNull() & ~(text.rlike(NUMBER_TEXT) & text.try_cast(c.type).isNotNull())
             reason = f"{c.name}:type"
-        expr = F.when(bad, reason) if expr is None else expr.when(bad, reason)
+        expr = expr.when(bad, reason)
     return expr
 
 
 def parse_landed(spark: SparkSession, path: str, spec: DatasetSpec, loaded_at) -> DataFrame:
     """Landed rows with typed columns, audit columns and ``_reject`` (NULL when loadable)."""
     text = read_text_csv(spark, path, spec.text_schema(),
-                         file_name="_file" if spec.has_source_file else None)
+                         file_name="_file" if spec.has_source_file else None, malformed="_malformed")
+    text = text.withColumn("_field_count", field_count(F.col("_malformed")))
     typed = [F.col(c.name).try_cast(c.type).alias(c.name) if c.type != "string"
              else F.col(c.name) for c in spec.columns]
     audit = [ts_literal(loaded_at).alias("_loaded_at")]
@@ -49,7 +63,7 @@ def parse_landed(spark: SparkSession, path: str, spec: DatasetSpec, loaded_at) -
     return text.select(
         *typed, *audit,
         _offence(spec).alias("_reject"),
-        F.col(spec.columns[0].name).alias("_first_field"),
+        F.col(spec.columns[0].name).alias("_first_field"), "_field_count",
     )
 
 
@@ -59,7 +73,7 @@ class LoadResult:
     loaded_rows: int
     rejected_rows: int
     status: str          # 'loaded' or 'failed'
-    rejects: DataFrame   # table_name, first_field, reason
+    rejects: DataFrame   # table_name, first_field, reason, field_count
 
 
 def load_table(spark: SparkSession, path: str, spec: DatasetSpec, loaded_at,
@@ -75,9 +89,9 @@ def load_table(spark: SparkSession, path: str, spec: DatasetSpec, loaded_at,
     rejected = int(counts["bad"])
     rejects = parsed.filter(F.col("_reject").isNotNull()).select(
         F.lit(spec.table).alias("table_name"), F.col("_first_field").alias("first_field"),
-        F.col("_reject").alias("reason"))
+        F.col("_reject").alias("reason"), F.col("_field_count").alias("field_count"))
     if rejected >= max_rejects:
         return LoadResult(spec.table, 0, rejected, "failed", rejects)
-    good = parsed.filter(F.col("_reject").isNull()).drop("_reject", "_first_field")
+    good = parsed.filter(F.col("_reject").isNull()).drop("_reject", "_first_field", "_field_count")
     write_table(good)
     return LoadResult(spec.table, int(counts["n"]) - rejected, rejected, "loaded", rejects)

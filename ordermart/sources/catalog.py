@@ -12,19 +12,6 @@ from pyspark.sql import functions as F
 from ordermart.sources.datasets import DATASETS, DatasetSpec
 
 LAYERS = ("raw", "staging", "marts")
-# Target size of one bucket file of a raw table.
-BUCKET_BYTES = 512 * 1024 * 1024
-
-
-def bucket_count(total_bytes: int, minimum: int = 8) -> int:
-    """Buckets for raw tables holding ``total_bytes``: a power of two near BUCKET_BYTES each.
-
-    All raw tables use the same count, so joins on their layout keys line up.
-    """
-    n = minimum
-    while n * BUCKET_BYTES < total_bytes:
-        n *= 2
-    return n
 
 
 def _ddl(schema) -> str:
@@ -35,51 +22,45 @@ def table_location(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}.db/{table}"
 
 
-def create_layers(spark: SparkSession, root: str, specs=DATASETS, buckets: int = 8) -> None:
-    """Create the raw, staging and marts schemas and the raw tables, if absent.
-
-    Raw tables are Parquet, bucketed and sorted by their layout key so joins
-    on that key can skip the shuffle; the small product catalog stays
-    unbucketed so it can be broadcast.
-    """
+def create_layers(spark: SparkSession, root: str, specs=DATASETS) -> None:
+    """Create the raw, staging and marts schemas and the raw tables, if absent."""
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root.rstrip('/')}/{layer}.db'")
     for spec in specs:
-        layout = ""
-        if spec.layout_key:
-            sort = f" SORTED BY ({spec.sort_key})" if spec.sort_key else ""
-            layout = f" CLUSTERED BY ({spec.layout_key}){sort} INTO {buckets} BUCKETS"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS raw.{spec.table} ({_ddl(spec.table_schema())}) "
-            f"USING parquet{layout} LOCATION '{table_location(root, 'raw', spec.table)}'")
+            f"USING parquet LOCATION '{table_location(root, 'raw', spec.table)}'")
 
 
-def replace_raw_table(spark: SparkSession, root: str, spec: DatasetSpec, df: DataFrame,
-                      buckets: int = 8) -> None:
-    """Empty and reload a raw table in one overwrite, keeping its declared layout."""
+def replace_raw_table(spark: SparkSession, root: str, spec: DatasetSpec, df: DataFrame) -> None:
+    """Reload a raw table whole; readers switch once all new rows are written.
+
+    The rows go to a new folder, in ranges of the layout and sort keys, so a
+    key with very many rows fills several files and filters on it skip the
+    rest.  A reload that fails leaves the table as it was.
+    """
     df = df.select(*spec.table_schema().fieldNames())
-    if spec.layout_key:
-        # Same hash as the bucketing, so each task writes exactly one bucket file.
-        df = df.repartition(buckets, spec.layout_key)
-    writer = df.write.mode("overwrite").format("parquet")
-    if spec.layout_key:
-        writer = writer.bucketBy(buckets, spec.layout_key)
-        if spec.sort_key:
-            writer = writer.sortBy(spec.sort_key)
-    writer.option("path", table_location(root, "raw", spec.table)).saveAsTable(f"raw.{spec.table}")
+    keys = [k for k in (spec.layout_key, spec.sort_key) if k]
+    if keys:
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    location = f"{table_location(root, 'raw', spec.table)}-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    spark.sql(f"ALTER TABLE raw.{spec.table} SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE raw.{spec.table}")
 
 
 def register_external_csv(spark: SparkSession, name: str, folder: str, spec: DatasetSpec) -> DataFrame:
-    """Register landed CSV files as a catalog table queried in place (no copy).
-
-    Files added to the folder later are seen by the next query after a
-    ``REFRESH TABLE``-free re-read, because the table lists its folder at
-    planning time.
-    """
+    """Register landed CSV files as a catalog table queried in place (no copy)."""
     from ordermart.sources.csv_files import READ_OPTIONS
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=folder, source="csv", schema=spec.text_schema(),
                               **READ_OPTIONS)
+    return read_external(spark, name)
+
+
+def read_external(spark: SparkSession, name: str) -> DataFrame:
+    """Read an external table with the files that its folder holds now."""
+    spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 
 

@@ -7,9 +7,11 @@ written as an empty field; an empty field reads back as NULL.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Writer options: RFC 4180 quoting, no trimming of surrounding spaces.
 WRITE_OPTIONS = {
@@ -35,36 +37,58 @@ READ_OPTIONS = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or back-quotes, as an expression names it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store holds it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def publish_csv(df: DataFrame, folder: str, observation=None) -> None:
     """Write ``df`` as header CSV into ``folder``, replacing its previous content.
 
     Every column is written as text.  Pass a ``pyspark.sql.Observation``
     to collect counts while the files are written (no second read).
     """
-    out = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    out = df.select([F.col(quoted(c)).cast("string").alias(c) for c in df.columns])
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
 
 
 def read_text_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-                  file_name: str | None = None) -> DataFrame:
+                  file_name: str | None = None, malformed: str | None = None) -> DataFrame:
     """Read header CSV with every column as text; an empty field is NULL.
 
     With ``schema`` the columns are taken by position and the header line is
     skipped; without it they are named by the header.  ``file_name`` names
-    an extra column holding each row's file name.
+    an extra column holding each row's file name, and ``malformed`` one
+    holding the text of rows with more or fewer fields than the schema.
     """
     reader = spark.read.options(**READ_OPTIONS)
     if schema is not None:
+        if malformed:
+            schema = StructType([*schema, StructField(malformed, StringType())])
+            reader = reader.option("columnNameOfCorruptRecord", malformed)
         reader = reader.schema(schema).option("enforceSchema", "true")
     df = reader.csv(path)
-    cols = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns]
+    cols = [F.when(F.col(quoted(c)) != "", F.col(quoted(c))).alias(c) for c in df.columns]
     if file_name:
         cols.append(F.col("_metadata.file_name").alias(file_name))
     return df.select(cols)
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the header of the landed files (reads only the header)."""
-    return spark.read.options(**READ_OPTIONS).option("multiLine", "false").csv(path).columns
+def header_columns(spark: SparkSession, path: str) -> list[list[str]]:
+    """The different headers of the landed files, each as its column names.
+
+    Only the start of each file is read.
+    """
+    lines = (spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .where("file_block_start = 0").withColumn("line", F.monotonically_increasing_id()))
+    heads = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("head"))
+    found = heads.select("head").distinct().orderBy("head").collect()
+    return list(csv.reader(r["head"].removeprefix("\ufeff").rstrip("\r") for r in found))

@@ -13,9 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ordermart.sources.csv_files import publish_csv, read_text_csv
+from ordermart.sources.csv_files import path_exists, publish_csv, read_text_csv
 from ordermart.sources.datasets import DATASETS, DatasetSpec
 
 log = logging.getLogger(__name__)
@@ -43,7 +42,7 @@ def validate(df: DataFrame, spec: DatasetSpec) -> tuple[int, dict[str, int]]:
     """
     missing = [c for c in spec.required if c not in df.columns]
     if missing:
-        raise ValidationError(f"missing required columns: {', '.join(missing)}")
+        raise ValidationError(f"missing required columns: {', '.join(missing)}", rows=df.count())
     stats = df.agg(F.count(F.lit(1)).alias("_rows"),
                    *[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required]).first()
     rows = int(stats["_rows"])
@@ -68,12 +67,9 @@ def ingest_datasets(spark: SparkSession, sources: dict[str, str], publish_root:
     """
     def ingest_one(spec: DatasetSpec):
         path = sources.get(spec.name)
-        try:
-            df = read_text_csv(spark, path) if path else None
-        except AnalysisException:
-            df = None
-        if df is None:
+        if not path or not path_exists(spark, path):
             return (spec.name, None, None, "skipped", f"no file for {spec.name}"), None
+        df = read_text_csv(spark, path)
         try:
             rows, _ = validate(df, spec)
             observed = Observation(f"publish_{spec.name}")
@@ -86,7 +82,7 @@ def ingest_datasets(spark: SparkSession, sources: dict[str, str], publish_root:
         except Exception as exc:  # one dataset's failure must not stop the others
             log.error("dataset %s failed: %s", spec.name, exc)
             rows = exc.rows if isinstance(exc, ValidationError) else None
-            return (spec.name, rows, len(df.columns), "failed", str(exc)[:500]), None
+            return (spec.name, rows, len(df.columns), "failed", str(exc)), None
 
     # Datasets are independent, so their Spark jobs are submitted side by side.
     with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:

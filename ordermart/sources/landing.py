@@ -41,14 +41,15 @@ def file_size_check(spark: SparkSession, folders: dict[str, str], min_mib: float
 def schema_drift(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     """Columns whose presence in the landed headers differs from the declared columns.
 
-    ``change`` is 'extra' for a header column that is not declared and
-    'missing' for a declared column absent from the header.  Only headers
+    ``change`` is 'extra' for a column of any file that is not declared and
+    'missing' for a declared column that any file lacks.  Only headers
     are read; nothing is loaded.
     """
     rows = []
     for name, folder in folders.items():
         declared = BY_NAME[name].column_names
-        found = header_columns(spark, folder)
+        headers = header_columns(spark, folder)
+        found = dict.fromkeys(c for header in headers for c in header)
         rows += [(name, c, "extra") for c in found if c not in declared]
-        rows += [(name, c, "missing") for c in declared if c not in found]
+        rows += [(name, c, "missing") for c in declared if any(c not in h for h in headers)]
     return spark.createDataFrame(rows, "dataset string, column_name string, change string")

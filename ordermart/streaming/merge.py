@@ -6,19 +6,22 @@ their stored rows and the batch rows are combined, the row with the
 greatest ``_loaded_at`` wins per id (a batch row wins ties, so replaying a
 batch changes nothing), and those buckets are replaced by dynamic
 partition overwrite.  The combined rows are checkpointed first so the
-write never reads the files it replaces.
+write never reads the files it replaces.  The number of buckets is fixed when
+the table is created and kept beside it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ordermart.functions.text import trim_spaces
 from ordermart.operators.cleaning import RAW_ORDER_COLUMNS
+from ordermart.sources.csv_files import path_exists
 
 DEFAULT_BUCKETS = 64
+# Folder beside the buckets that holds their number; readers skip it.
+LAYOUT = "_layout"
 
 
 def _bucket(buckets: int):
@@ -27,7 +30,16 @@ def _bucket(buckets: int):
 
 def merge_order_batch(spark: SparkSession, table_path: str, batch: DataFrame,
                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply one batch of raw order rows to the current-state table at ``table_path``."""
+    """Apply one batch of raw order rows to the current-state table at ``table_path``.
+
+    ``buckets`` counts only when this call creates the table.  A stored table
+    that lacks a column raises an error and stays as it is.
+    """
+    exists = path_exists(spark, table_path)
+    if exists:
+        buckets = spark.read.json(f"{table_path}/{LAYOUT}").first()["buckets"]
+    else:
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.json(f"{table_path}/{LAYOUT}")
     incoming = (batch.withColumn("order_id", trim_spaces("order_id"))
                 .filter(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
                 .select(*RAW_ORDER_COLUMNS).withColumn("_bucket", _bucket(buckets))
@@ -35,16 +47,15 @@ def merge_order_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
     if not touched:
         return
-    try:
+    combined = incoming
+    if exists:
         stored = (spark.read.parquet(table_path).filter(F.col("_bucket").isin(touched))
                   .select(*RAW_ORDER_COLUMNS, "_bucket").withColumn("_new", F.lit(0)))
         combined = stored.unionByName(incoming)
-    except AnalysisException:  # first batch: no table yet
-        combined = incoming
-    latest = Window.partitionBy("order_id").orderBy(F.col("_loaded_at").desc_nulls_last(),
-                                                     F.col("_new").desc())
-    merged = (combined.withColumn("_rank", F.row_number().over(latest))
-              .filter(F.col("_rank") == 1).drop("_rank", "_new").checkpoint(eager=True))
+    version = F.struct("_loaded_at", "_new", F.xxhash64(*RAW_ORDER_COLUMNS))
+    merged = (combined.groupBy("order_id", "_bucket")
+              .agg(F.max_by(F.struct(*RAW_ORDER_COLUMNS), version).alias("row"))
+              .select("row.*", "_bucket").checkpoint(eager=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(table_path))
 
