@@ -9,8 +9,9 @@ orders, and then verified on their whole sets.
 1. Every text's shingles are hashed and counted over the whole corpus, packed
    in arrays so that one row carries thousands.
 2. Texts that could have a partner keep their shared shingles, rarest first.
-3. Each is first compared with one leading text per prefix shingle.  The links
-   found join most groups of copies without comparing all their pairs.
+3. Each is first compared with one leading text per prefix shingle, then with
+   others while that helps.  The links found join most groups of copies
+   without comparing all their pairs.
 4. What still lies in different components but shares a prefix shingle is
    compared in full, so no link between components is missed.
 """
@@ -33,6 +34,9 @@ from ordermart.session import shuffle_partitions, work_dir
 # deal equally rare shingles out anew.
 ORDERS = (1, 0x9E3779B1, 0x85EBCA6B)
 REMEMBERED_WORDS = 400_000
+# Comparing all texts of different components waits until it takes at most so many pairs for each
+# prefix shingle; how many links are found doesn't depend on it.
+PAIRS_PER_POSTING = 2
 
 
 class WordHashes(dict):
@@ -195,17 +199,34 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
                                                       F.col("lead.left").alias("a_left")), "shingle")
              .where((F.col("a") != F.col("b")) & possible).select("a", "b").distinct())
     links = _verified(pairs, nodes, percent).checkpoint()
-    components = connected_components(links).checkpoint()
-
-    labelled = (postings.join(components, "id", "left")
-                .withColumn("component", F.coalesce("component", "id"))).checkpoint()
-    # Texts of a shingle's largest component meet only the others, never one another.
-    per_component = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("texts"))
-    largest = (per_component.groupBy("shingle")
-               .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"),
-                    F.count(F.lit(1)).alias("components")).where("components > 1"))
-    open_lists = labelled.join(largest.drop("components"), "shingle")
-    others = named(open_lists.where("component != largest").drop("largest"), "a")
+    texts, found, turn = postings.count(), links.count(), 0
+    while True:
+        components = connected_components(links)
+        labelled = (postings.join(components, "id", "left")
+                    .withColumn("component", F.coalesce("component", "id"))).checkpoint()
+        # Texts of a shingle's largest component meet only the others, never one another.
+        per_component = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("texts"))
+        largest = (per_component.groupBy("shingle")
+                   .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"),
+                        F.sum("texts").alias("all"), F.max("texts").alias("most"))
+                   .where(F.col("all") > F.col("most"))).checkpoint()
+        to_compare = largest.agg(F.sum((F.col("all") - F.col("most")) * F.col("all"))).first()[0] or 0
+        open_lists = labelled.join(largest.select("shingle", "largest"), "shingle")
+        others = named(open_lists.where("component != largest").drop("largest"), "a")
+        if to_compare <= PAIRS_PER_POSTING * texts or turn >= 3 and not found:
+            break
+        # Too many to compare yet: each of the others tries a text of the largest component per
+        # shingle, then 8, 64 and so on, until such tries find no more links.
+        turn += 1
+        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(8 ** (turn - 1)))
+        guides = (open_lists.where("component = largest").groupBy("shingle", slot.alias("slot"))
+                  .agg(F.min_by(F.struct("id", "size", "left"), F.xxhash64("id", "shingle", F.lit(turn)))
+                       .alias("lead")).select("shingle", F.col("lead.id").alias("b"),
+                                              F.col("lead.size").alias("b_size"),
+                                              F.col("lead.left").alias("b_left")))
+        tried = others.join(guides, "shingle").where(possible).select("a", "b").distinct()
+        more = _verified(tried, nodes, percent).checkpoint()
+        links, found = links.unionAll(more), more.count()
     rest = (others.join(named(open_lists.drop("largest"), "b"), "shingle")
             .where((F.col("a_component") != F.col("b_component")) & possible)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
