@@ -199,7 +199,7 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
                                                       F.col("lead.left").alias("a_left")), "shingle")
              .where((F.col("a") != F.col("b")) & possible).select("a", "b").distinct())
     links = _verified(pairs, nodes, percent).checkpoint()
-    texts, found, turn = postings.count(), links.count(), 0
+    texts, turn = postings.count(), 0
     while True:
         components = connected_components(links)
         labelled = (postings.join(components, "id", "left")
@@ -213,12 +213,12 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         to_compare = largest.agg(F.sum((F.col("all") - F.col("most")) * F.col("all"))).first()[0] or 0
         open_lists = labelled.join(largest.select("shingle", "largest"), "shingle")
         others = named(open_lists.where("component != largest").drop("largest"), "a")
-        if to_compare <= PAIRS_PER_POSTING * texts or turn >= 3 and not found:
+        if to_compare <= PAIRS_PER_POSTING * texts or turn >= 2 and not found:
             break
         # Too many to compare yet: each of the others tries a text of the largest component per
-        # shingle, then 8, 64 and so on, until such tries find no more links.
+        # shingle, then 64 and so on, until such tries find no more links.
         turn += 1
-        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(8 ** (turn - 1)))
+        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(64 ** (turn - 1)))
         guides = (open_lists.where("component = largest").groupBy("shingle", slot.alias("slot"))
                   .agg(F.min_by(F.struct("id", "size", "left"), F.xxhash64("id", "shingle", F.lit(turn)))
                        .alias("lead")).select("shingle", F.col("lead.id").alias("b"),
@@ -251,7 +251,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # Equal sets are one node, named for its smallest id.
     same = named.groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("texts"))
     nodes = (named.where("shared is not null").join(same, "digest").where("id = node")
-             .dropDuplicates(["id"]).select("id", "size", "shared", "prefixes"))
+             .dropDuplicates(["id"]).select("id", "size", "shared", "prefixes")
+             # Every comparison looks nodes up by id; dealt out once, they need not move again.
+             .repartition(shuffle_partitions(docs.sparkSession), "id").checkpoint())
     components = _links(nodes, percent)
     return (sets.select("id", "size", "digest").join(same.where("texts > 1").drop("texts"), "digest", "left")
             .withColumn("node", F.when(F.col("size") > 0, F.col("node")))
