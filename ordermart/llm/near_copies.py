@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
+from ordermart.llm.shuffles import removed_after_each_query
 from ordermart.llm.text import lowered_bytes
 from ordermart.session import shuffle_partitions, work_dir
 
@@ -246,15 +247,16 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     if words < 1 or not 1 <= percent <= 100:
         raise ValueError("words must be at least 1 and percent between 1 and 100")
-    sets = shingle_sets(docs, words, percent, id_col, text_col)
-    named = sets.where("id is not null and size > 0")
-    # Equal sets are one node, named for its smallest id.
-    same = named.groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("texts"))
-    nodes = (named.where("shared is not null").join(same, "digest").where("id = node")
-             .dropDuplicates(["id"]).select("id", "size", "shared", "prefixes")
-             # Every comparison looks nodes up by id; dealt out once, they need not move again.
-             .repartition(shuffle_partitions(docs.sparkSession), "id").checkpoint())
-    components = _links(nodes, percent)
+    with removed_after_each_query(docs.sparkSession):
+        sets = shingle_sets(docs, words, percent, id_col, text_col)
+        named = sets.where("id is not null and size > 0")
+        # Equal sets are one node, named for its smallest id.
+        same = named.groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("texts"))
+        nodes = (named.where("shared is not null").join(same, "digest").where("id = node")
+                 .dropDuplicates(["id"]).select("id", "size", "shared", "prefixes")
+                 # Every comparison looks nodes up by id; dealt out once, they need not move again.
+                 .repartition(shuffle_partitions(docs.sparkSession), "id").checkpoint())
+        components = _links(nodes, percent)
     return (sets.select("id", "size", "digest").join(same.where("texts > 1").drop("texts"), "digest", "left")
             .withColumn("node", F.when(F.col("size") > 0, F.col("node")))
             .withColumn("node", F.when(F.col("id").isNotNull(), F.coalesce("node", "id")))
