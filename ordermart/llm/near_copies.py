@@ -182,6 +182,14 @@ def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.where(_similar(F.size(F.array_intersect("a_shared", "b_shared")), percent)).select("a", "b")
 
 
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links; each so far counts as one link from text to component."""
+    if links.isEmpty():
+        return components
+    return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                                .unionAll(links))
+
+
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """Components of ``nodes`` under all their links, as (id, component)."""
     postings = (nodes.select("id", "size", F.size("shared").alias("common"),
@@ -199,10 +207,9 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
                                                       F.col("lead.size").alias("a_size"),
                                                       F.col("lead.left").alias("a_left")), "shingle")
              .where((F.col("a") != F.col("b")) & possible).select("a", "b").distinct())
-    links = _verified(pairs, nodes, percent).checkpoint()
+    components = connected_components(_verified(pairs, nodes, percent))
     texts, turn = postings.count(), 0
     while True:
-        components = connected_components(links)
         labelled = (postings.join(components, "id", "left")
                     .withColumn("component", F.coalesce("component", "id"))).checkpoint()
         # Texts of a shingle's largest component meet only the others, never one another.
@@ -227,11 +234,12 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
                                               F.col("lead.left").alias("b_left")))
         tried = others.join(guides, "shingle").where(possible).select("a", "b").distinct()
         more = _verified(tried, nodes, percent).checkpoint()
-        links, found = links.unionAll(more), more.count()
+        found = more.count()
+        components = _joined(components, more)
     rest = (others.join(named(open_lists.drop("largest"), "b"), "shingle")
             .where((F.col("a_component") != F.col("b_component")) & possible)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return connected_components(links.unionAll(_verified(rest, nodes, percent)))
+    return _joined(components, _verified(rest, nodes, percent).checkpoint())
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
