@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # The only accepted timestamp text: 'yyyy-MM-dd HH:mm:ss', 24-hour clock.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DAY_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,6 +33,12 @@ def parse_timestamp(text: Column | str) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def parse_day_or_timestamp(text: Column | str) -> Column:
+    """Like ``parse_timestamp``, but exact 'yyyy-MM-dd' text also counts, as that day's midnight."""
+    text = _col(text)
+    return F.when(text.rlike(TIMESTAMP_TEXT) | text.rlike(DAY_TEXT), text.try_cast("timestamp_ntz"))
+
+
 def ts_literal(value: str | _dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal from 'yyyy-MM-dd HH:mm:ss' text or a naive datetime."""
     if isinstance(value, _dt.datetime):

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import (
-    catalog_reports, cleaning, cohorts, integrity, mart, monitoring, payments, quality, rfm, sales,
-    staging)
-from ordermart.session import prepare
+    catalog_reports, cleaning, cohorts, delays, integrity, items, mart, monitoring, payments, quality,
+    reviews, rfm, sales, staging)
+from ordermart.session import checkpoint_dir, prepare
 from ordermart.sources import raw
+from ordermart.sources.catalog import publish_tables, read_published
 
 # Reporting date of the current history: the day the latest loads cover.
 REPORT_AS_OF = "2024-06-30 12:00:00"
@@ -29,6 +30,8 @@ BACKFILL_AS_OF = (
     "2024-04-30 12:00:00", "2024-05-31 12:00:00", "2024-06-30 12:00:00",
 )
 TOP_K = 100
+# Orders purchased from here on get a risk of late delivery, learned from deliveries before.
+RISK_CUTOFF = "2024-01-01 00:00:00"
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +45,16 @@ def _staged_pinned(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(spark, folder).checkpoint(eager=True)
 
 
+def _stored(spark: SparkSession, tables: str | None, name: str, rows: DataFrame) -> DataFrame:
+    """Replace table ``name`` whole and read it back.
+
+    Tables lie under ``tables``, by default in the session's shared folder.
+    """
+    root = f"{tables or checkpoint_dir(spark)}/{name}"
+    publish_tables(spark, root, {name: rows})
+    return read_published(spark, root, name)
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +64,10 @@ def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_orders(raw.raw_orders(prepare(spark), folder))
 
 
-def unusable_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw order rows that cleaning drops, unchanged, each with the first reason (quarantine)."""
-    return cleaning.unusable_orders(raw.raw_orders(prepare(spark), folder))
+def unusable_orders(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Raw order rows that cleaning drops, unchanged, each with the first reason; kept as a table."""
+    return _stored(spark, tables, "unusable_orders",
+                   cleaning.unusable_orders(raw.raw_orders(prepare(spark), folder)))
 
 
 def unparseable_order_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,14 +120,17 @@ def rfm_segments(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) ->
 
 def approx_rfm_scores(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """RFM scores from approximate quintile cut-offs, where equal measures score equal."""
-    return rfm.approx_rfm_scores(rfm.rfm_values(_staged(spark, folder), as_of))
+    # Pinned: the cut-offs and the scores read the same values.
+    values = rfm.rfm_values(_staged(spark, folder), as_of).checkpoint(eager=True)
+    return rfm.approx_rfm_scores(values)
 
 
-def sales_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_state_month(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Delivered orders by customer state and purchase month: counts, revenue, mean and median,
-    tiers, delivery, payment types.
+    tiers, delivery, payment types; kept as a table.
     """
-    return sales.sales_by_state_month(_staged(spark, folder))
+    return _stored(spark, tables, "sales_by_state_month",
+                   sales.sales_by_state_month(_staged(spark, folder)))
 
 
 def monthly_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,11 +158,16 @@ def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_unique_customers(_staged(spark, folder))
 
 
-def customer_mart(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """The customer RFM mart with the state's sales this month, in segment-priority order."""
+def customer_mart(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
+                  tables: str | None = None) -> DataFrame:
+    """The customer RFM mart with the state's sales this month, in segment-priority order.
+
+    It is kept as table ``mart_sales_analytics``.
+    """
     staged = _staged_pinned(spark, folder)
-    return mart.customer_mart(mart.segmented_customers(staged, as_of),
+    rows = mart.customer_mart(mart.segmented_customers(staged, as_of),
                               sales.sales_by_state_month(staged), as_of)
+    return _stored(spark, tables, "mart_sales_analytics", rows).orderBy(*mart.priority_order())
 
 
 def top_priority_customers(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
@@ -184,7 +206,7 @@ def mart_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Retention of buyers by first-purchase month and months since."""
-    return cohorts.customer_cohorts(_staged(spark, folder))
+    return cohorts.customer_cohorts(_staged_pinned(spark, folder))
 
 
 def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,6 +359,35 @@ def review_scores_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reference SQL ------------------------------------------------------------
 
+def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours that reviews wait for an answer, per score and month of creation."""
+    return reviews.review_response_times(raw.raw_reviews(prepare(spark), folder))
+
+
+# --- order items --------------------------------------------------------------
+
+def sales_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, items, revenue and freight per product category."""
+    return items.sales_by_product_category(
+        raw.raw_order_items(spark, folder), clean_orders(spark, folder), raw.raw_products(spark, folder))
+
+
+def sales_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, items, revenue and freight per seller."""
+    return items.sales_by_seller(raw.raw_order_items(spark, folder), clean_orders(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than by chance."""
+    return items.products_bought_together(raw.raw_order_items(prepare(spark), folder))
+
+
+def late_delivery_risk(spark: SparkSession, folder: str, cutoff: str = RISK_CUTOFF) -> DataFrame:
+    """How likely each order purchased since ``cutoff`` is to arrive after its promised date."""
+    return delays.late_delivery_risk(clean_orders(spark, folder), raw.raw_customers(spark, folder),
+                                     raw.raw_order_items(spark, folder), cutoff)
+
+
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating what each job returns, over the raw tables registered as views.
 
@@ -388,6 +439,11 @@ def reference_sql() -> dict[str, str]:
         "slowest_queries": monitoring.SLOWEST_QUERIES_SQL.format(as_of=REPORT_AS_OF, k=20),
         "product_catalog_summary": catalog_reports.PRODUCT_CATALOG_SUMMARY_SQL,
         "review_scores_by_delivery": catalog_reports.REVIEW_SCORES_BY_DELIVERY_SQL.format(**ctx),
+        "review_response_times": reviews.REVIEW_RESPONSE_TIMES_SQL,
+        "sales_by_product_category": items.SALES_BY_PRODUCT_CATEGORY_SQL.format(
+            clean=cleaning.CLEAN_ORDERS_SQL),
+        "sales_by_seller": items.SALES_BY_SELLER_SQL.format(clean=cleaning.CLEAN_ORDERS_SQL),
+        "products_bought_together": items.PRODUCTS_BOUGHT_TOGETHER_SQL,
         "customer_cohorts": cohorts.CUSTOMER_COHORTS_SQL.format(**ctx),
         "payment_mix_by_month": sales.PAYMENT_MIX_BY_MONTH_SQL.format(**ctx),
         "delivery_delay_profile": sales.DELIVERY_DELAY_PROFILE_SQL.format(**ctx),

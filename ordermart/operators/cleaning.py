@@ -97,14 +97,18 @@ def unparseable_order_times(raw_orders: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def clean_customers(raw_customers: DataFrame) -> DataFrame:
-    """Drop NULL ids, trim text and upper-case the state; keep repeats and city case."""
+def clean_customers(raw_customers: DataFrame, *also: str) -> DataFrame:
+    """Drop NULL ids, trim text and upper-case the state; keep repeats and city case.
+
+    The columns named in ``also`` are kept as they are.
+    """
     return raw_customers.filter(F.col("customer_id").isNotNull()).select(
         trim_spaces("customer_id").alias("customer_id"),
         trim_spaces("customer_unique_id").alias("customer_unique_id"),
         trim_spaces("customer_city").alias("customer_city"),
         F.upper(trim_spaces("customer_state")).alias("customer_state"),
         trim_spaces("customer_zip_code").alias("customer_zip_code"),
+        *also,
     )
 
 

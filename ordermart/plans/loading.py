@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.sources.bulk_load import DEFAULT_MAX_REJECTS, load_table, parse_landed
 from ordermart.sources.catalog import create_layers, replace_raw_table
@@ -40,6 +41,14 @@ def load_raw_tables(spark: SparkSession, landing: dict[str, str], root: str, loa
     return spark.createDataFrame(rows, LOAD_SUMMARY_SCHEMA)
 
 
+def malformed_rows(spark: SparkSession, rejects_root: str) -> DataFrame:
+    """Quarantined rows with more or fewer fields than their table, as the last load left them."""
+    parts = [spark.read.parquet(f"{rejects_root}/{spec.table}") for spec in DATASETS]
+    return reduce(DataFrame.unionByName, parts).filter(
+        F.col("reason").isin("too_few_fields", "too_many_fields")
+    ).select("table_name", "first_field", "field_count", "reason")
+
+
 def rejected_rows(spark: SparkSession, landing: dict[str, str], loaded_at) -> DataFrame:
     """Every row a typed load would reject: table_name, first_field, reason."""
     parts = []

@@ -29,7 +29,6 @@ STEPS = ("size", "load", "stage", "mart", "tests", "publish")
 SUMMARY_SCHEMA = "step string, status string, rows bigint"
 RUN_LOG_SCHEMA = ("run_id string, run_date timestamp_ntz, as_of string, "
                   "completed_steps array<string>, step_seconds map<string, double>")
-PUBLISHED_TABLES = ("mart_sales_analytics", "sales_by_state_month")
 
 
 def daily_refresh(spark: SparkSession, landing: dict[str, str], warehouse: str, publish_root: str,
@@ -109,7 +108,7 @@ def daily_refresh(spark: SparkSession, landing: dict[str, str], warehouse: str,
     run("tests", tests)
 
     def publish():
-        commit_version(spark, version, list(PUBLISHED_TABLES))
+        commit_version(spark, version)
         return True, None, None
 
     run("publish", publish)
@@ -129,5 +128,5 @@ def publish_if_passed(spark: SparkSession, publish_root: str, tables: dict[str,
     if not gate_passed:
         return None
     version = stage_version(spark, publish_root, tables)
-    commit_version(spark, version, list(tables))
+    commit_version(spark, version)
     return version

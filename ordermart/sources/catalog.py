@@ -7,7 +7,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.sources.datasets import DATASETS, DatasetSpec
 
@@ -66,7 +65,8 @@ def read_external(spark: SparkSession, name: str) -> DataFrame:
 
 # --- atomic publication -------------------------------------------------------
 
-COMMIT_MARKER = "_committed"
+# Folder of empty files named '<number>.<version>'; the highest number is the published version.
+COMMITS = "_commits"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,18 +75,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Published version folders under ``root`` whose commit marker exists, oldest first."""
-    fs, base = _fs(spark, root)
-    if not fs.exists(base):
+def _commits(spark: SparkSession, root: str) -> list[str]:
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not fs.exists(folder):
         return []
-    names = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                status.getPath().suffix(f"/{COMMIT_MARKER}/_SUCCESS")):
-            names.append(name)
-    return sorted(names)
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder))
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the published versions under ``root`` in the order of their commits."""
+    return [name.split(".", 1)[1] for name in _commits(spark, root)]
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -94,12 +92,17 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``table`` from the latest committed version under ``root``."""
+def read_published_tables(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:
+    """Read several tables from the same version: the one committed last under ``root``."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{version}/{table}")
+    return {table: spark.read.parquet(f"{version}/{table}") for table in tables}
+
+
+def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Read ``table`` from the version committed last under ``root``."""
+    return read_published_tables(spark, root, [table])[table]
 
 
 def new_version(root: str) -> str:
@@ -122,33 +125,23 @@ def stage_version(spark: SparkSession, root: str, tables: dict[str, DataFrame])
     return version
 
 
-def commit_version(spark: SparkSession, version: str, tables: list[str],
-                   database: str | None = "marts") -> None:
-    """Make a staged version the published one: write its commit marker, repoint the catalog.
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Make a staged version the published one, for all of its tables at once.
 
-    Readers resolve to the newest committed version, so they switch from
-    the previous version to this one at once and never see a mix.
+    The switch is a single new file in the commit folder.  One publisher
+    at a time may work on a root.
     """
-    spark.range(1).select(F.lit(version.rsplit("/", 1)[-1]).alias("version")).write.json(
-        f"{version}/{COMMIT_MARKER}")
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name in tables:
-            location = f"{version}/{name}"
-            if spark.catalog.tableExists(f"{database}.{name}"):
-                spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{location}'")
-                spark.sql(f"REFRESH TABLE {database}.{name}")
-            else:
-                spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
-
-
-def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                   database: str | None = "marts") -> str:
+    root, name = version.rsplit("/", 1)
+    last = max((int(c.split(".", 1)[0]) for c in _commits(spark, root)), default=0)
+    fs, commit = _fs(spark, f"{root}/{COMMITS}/{last + 1:010d}.{name}")
+    fs.create(commit, False).close()
+
+
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Publish several tables as one version; readers switch to it at once.
 
-    A failure before the commit marker is written leaves readers on the
-    previous version.
+    A failure before the commit leaves readers on the previous version.
     """
     version = stage_version(spark, root, tables)
-    commit_version(spark, version, list(tables), database)
+    commit_version(spark, version)
     return version

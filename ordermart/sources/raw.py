@@ -26,6 +26,10 @@ def raw_products(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_products")
 
 
+def raw_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_order_items")
+
+
 def raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_reviews")
 

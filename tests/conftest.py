@@ -13,7 +13,7 @@ from ordermart.session import prepare
 
 # Folder holding sf0.001, sf0.01, sf0.1 and odd; set by whoever runs the tests.
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-RAW_TABLES = ("raw_orders", "raw_customers", "raw_payments", "raw_products", "raw_reviews",
+RAW_TABLES = ("raw_orders", "raw_customers", "raw_payments", "raw_products", "raw_reviews", "raw_order_items",
               "query_log")
 
 
