@@ -208,9 +208,9 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
                                                       F.col("lead.left").alias("a_left")), "shingle")
              .where((F.col("a") != F.col("b")) & possible).select("a", "b").distinct())
     components = connected_components(_verified(pairs, nodes, percent))
-    texts, turn = postings.count(), 0
+    texts, turn, undecided = postings.count(), 0, postings
     while True:
-        labelled = (postings.join(components, "id", "left")
+        labelled = (undecided.join(components, "id", "left")
                     .withColumn("component", F.coalesce("component", "id"))).checkpoint()
         # Texts of a shingle's largest component meet only the others, never one another.
         per_component = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("texts"))
@@ -221,6 +221,8 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         to_compare = largest.agg(F.sum((F.col("all") - F.col("most")) * F.col("all"))).first()[0] or 0
         open_lists = labelled.join(largest.select("shingle", "largest"), "shingle")
         others = named(open_lists.where("component != largest").drop("largest"), "a")
+        # Components only grow: a shingle whose texts are all in one has nothing left to compare.
+        undecided = open_lists.select(*postings.columns)
         if to_compare <= PAIRS_PER_POSTING * texts or turn >= 2 and not found:
             break
         # Too many to compare yet: each of the others tries a text of the largest component per
