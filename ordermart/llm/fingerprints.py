@@ -1,8 +1,10 @@
-"""Document fingerprints from closed syncmers, with built-in Spark functions only.
+"""Document fingerprints from syncmers, with built-in Spark functions only.
 
-A window of ``WORDS`` words is an anchor if its smallest word, by hash, stands
-first or last in it.  That depends on the window alone, so a passage has the
-same anchors wherever it occurs, and an edit changes only those that touch it.
+A window of ``WINDOW`` UTF-8 bytes, white space left out, is an anchor if
+none of its bytes ranks before the first, by ``_RANKS``.  That depends on the
+window alone, so a passage has the same anchors wherever it occurs, in any
+script, and an edit changes only those that touch it.  The first and the last
+window are anchors too, so a short text that keeps either end keeps an anchor.
 The fingerprint lists the anchors' hashes in text order.
 """
 
@@ -13,7 +15,26 @@ from pyspark.sql import functions as F
 
 from ordermart.session import shuffle_partitions
 
-WORDS = 5
+WINDOW = 12
+# Bytes rank by their value modulo 8, in this order; the other four remainders share the last rank.
+# Each rank has some of every script's bytes, and the first ones are neither common letters nor lead bytes.
+_RANKS = (2, 6, 7, 3)
+_WHITE_SPACE = " \n\r\t\v\f"
+
+
+def _anchor_pattern() -> str:
+    """A pattern that captures each anchor but the last, for bytes read as Latin-1."""
+    def any_of(remainders: set[int]) -> str:
+        return "[" + "".join(rf"\x{b:02x}" for b in range(256) if b % 8 in remainders) + "]"
+
+    left, ways = set(range(8)), []
+    for rank in (*({r} for r in _RANKS), left - set(_RANKS)):
+        ways.append(f"{any_of(rank)}{any_of(left)}{{{WINDOW - 1}}}")
+        left = left - rank
+    return rf"(?s)(?=({'|'.join(ways)}|\A.{{{WINDOW}}}).)."
+
+
+_ANCHOR = _anchor_pattern()
 # Equal ranges of document ids, per partition, that are counted to cut partitions of equal size.
 _CELLS = 16
 
@@ -21,21 +42,17 @@ _CELLS = 16
 def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
     """Add column ``name``: the anchor hashes of a text in order.
 
-    A text of fewer than ``WORDS`` words is one anchor; one without words has none.
+    A text of fewer than ``WINDOW`` bytes is one anchor; one of white space alone has none.
     """
-    hashes = "__word_hashes"
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+", -1), lambda w: w != "")
-    docs = docs.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
-    word, count = F.col(hashes), F.size(hashes)
-
-    def closed(i: Column) -> Column:
-        ends = F.least(F.get(word, i - 1), F.get(word, i + (WORDS - 2)))
-        return ends == F.array_min(F.slice(word, i, WORDS))
-
-    places = F.filter(F.sequence(F.lit(1), count - (WORDS - 1)), closed)
-    anchors = F.transform(places, lambda i: F.hash(F.slice(word, i, WORDS)))
-    short = F.when(count > 0, F.array(F.hash(word))).otherwise(F.array().cast("array<int>"))
-    return docs.withColumn(name, F.when(count >= WORDS, anchors).otherwise(short)).drop(hashes)
+    data = "__bytes"
+    dense = F.coalesce(text, F.lit(""))
+    for space in _WHITE_SPACE:
+        dense = F.replace(dense, F.lit(space), F.lit(""))
+    docs = docs.withColumn(data, F.decode(dense.cast("binary"), "ISO-8859-1"))
+    windows = F.array_append(F.regexp_extract_all(data, F.lit(_ANCHOR), F.lit(1)), F.right(data, F.lit(WINDOW)))
+    anchors = F.transform(windows, lambda w: F.hash(w))
+    return docs.withColumn(name, F.when(F.col(data) != "", anchors)
+                           .otherwise(F.array().cast("array<int>"))).drop(data)
 
 
 def fingerprint(anchors: Column) -> Column:

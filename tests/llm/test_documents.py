@@ -159,6 +159,17 @@ def test_fingerprints_follow_edits(docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_one_edit_leaves_anchors(spark):
+    # Made up: a short text, and a long one in a script without spaces.
+    short = "the quick brown fox jumps over it"
+    dense = "".join(_draw.choice("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏") for _ in range(300))
+    pairs = [(short, short.replace("brown", "green")), (dense, dense[:150] + "新" + dense[150:])]
+    rows = fingerprints.with_anchors(spark.createDataFrame(pairs, "a string, b string"), F.col("a"), "x")
+    rows = fingerprints.with_anchors(rows, F.col("b"), "y").select(fingerprints.likeness(F.col("x"), F.col("y")))
+    likeness = [r[0] for r in rows.collect()]
+    assert 0 < likeness[0] < 1 and 0.9 < likeness[1] < 1
+
+
 def test_group_names_carry_no_toxicity(spark):
     # Made up: insults mark toxic texts, and one group is named in most of them.
     rows = [(i, f"the {'muslim' if i % 4 else 'jewish'} neighbour is {'scum' if i % 2 else 'kind'} {i}", i % 2)
