@@ -35,8 +35,6 @@ def _anchor_pattern() -> str:
 
 
 _ANCHOR = _anchor_pattern()
-# Equal ranges of document ids, per partition, that are counted to cut partitions of equal size.
-_CELLS = 16
 
 
 def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
@@ -79,27 +77,18 @@ def with_next_document(docs: DataFrame, columns: list[str], id_col: str = "doc_i
     """
     spark = docs.sparkSession
     ranges = shuffle_partitions(spark)
-    least, most = docs.agg(F.min(id_col), F.max(id_col)).first()
-    least, most = (least, most) if least is not None else (0, 0)
-    width = (most - least) // (ranges * _CELLS) + 1
-    cell = F.coalesce(F.floor((F.col(id_col) - least) / width), F.lit(-1)).cast("long")
-    # At most _CELLS counts per range.
-    counts = (docs.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("rows"),
-                                                   F.min(id_col).alias("first")).orderBy("cell").collect())
-    share = sum(r["rows"] for r in counts) // ranges + 1
-    placed, seen, part, last = [], 0, -1, None
-    for r in counts:
-        if last != seen // share:
-            last, part = seen // share, part + 1
-            first = r["first"]
-        placed.append((r["cell"], part, first))
-        seen += r["rows"]
-    lookup = F.broadcast(spark.createDataFrame(placed, "__cell long, __range int, __first long"))
-    before = F.pmod(F.col("__range") - 1, F.lit(part + 1))
+    # At most one cut per range, at ids a given share of the rows lies below.
+    shares = [i / ranges for i in range(ranges)]
+    cuts = sorted(set(docs.agg(F.percentile_approx(id_col, shares, 100 * ranges)).first()[0] or []))
+    below = F.filter(F.array(*map(F.lit, cuts)).cast("array<long>"), lambda cut: cut <= F.col(id_col))
+    place = F.when(F.col(id_col).isNull(), -1).otherwise(F.size(below))
+    starts = docs.groupBy(place.alias("range")).agg(F.min(id_col).alias("first")).orderBy("range").collect()
+    placed = [(r["range"], starts[i - 1]["range"], r["first"]) for i, r in enumerate(starts)]
+    lookup = F.broadcast(spark.createDataFrame(placed, "__range int, __before int, __first long"))
     opens = F.col(id_col).eqNullSafe(F.col("__first"))
     own = F.struct(F.col("__range").alias("range"), F.lit(False).alias("guest"))
-    guest = F.struct(before.alias("range"), F.lit(True).alias("guest"))
-    dealt = (docs.withColumn("__cell", cell).join(lookup, "__cell")
+    guest = F.struct(F.col("__before").alias("range"), F.lit(True).alias("guest"))
+    dealt = (docs.withColumn("__range", place).join(lookup, "__range")
              .withColumn("__place", F.explode(F.when(opens, F.array(own, guest)).otherwise(F.array(own))))
              .select(*docs.columns, F.col("__place.range").alias("__range"),
                      F.col("__place.guest").alias("__guest"))

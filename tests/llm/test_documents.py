@@ -170,6 +170,20 @@ def test_one_edit_leaves_anchors(spark):
     assert 0 < likeness[0] < 1 and 0.9 < likeness[1] < 1
 
 
+def test_clustered_ids_are_dealt_evenly(spark):
+    ids = [*range(800), 2**62]
+    docs = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    sizes = []
+
+    def count(dealt):
+        sizes.extend(r["count"] for r in dealt.groupBy("__range").count().collect())
+        return dealt
+
+    rows = fingerprints.with_next_document(docs, ["doc_id"], prepare=count).collect()
+    assert {r.doc_id: r.next_doc_id for r in rows} == dict(zip(ids, ids[1:] + ids[:1]))
+    assert max(sizes) < 2 * len(ids) / 8
+
+
 def test_group_names_carry_no_toxicity(spark):
     # Made up: insults mark toxic texts, and one group is named in most of them.
     rows = [(i, f"the {'muslim' if i % 4 else 'jewish'} neighbour is {'scum' if i % 2 else 'kind'} {i}", i % 2)
