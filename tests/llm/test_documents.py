@@ -148,6 +148,17 @@ def test_personal_data_needs_its_checksum(spark):
     assert found[1].spans == found[2].spans == []
 
 
+def _found(spark, text):
+    rows = spark.createDataFrame([(text,)], "text string")
+    return [text[s.start:s.end] for s in rows.select(personal_data.personal_data(F.col("text"))).first()[0]]
+
+
+@pytest.mark.parametrize("after", ["", " BIC COBADEFFXXX", " EUR 20", " 20"])
+def test_account_number_ends_where_its_country_says(spark, after):
+    # A made-up payment line around the number that banks print as an example.
+    assert _found(spark, f"IBAN DE89 3704 0044 0532 0130 00{after}") == ["DE89 3704 0044 0532 0130 00"]
+
+
 def test_fingerprints_follow_edits(docs, empty):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs.where("doc_id is not null")).collect()}
     for i, text in enumerate(TEXTS):
