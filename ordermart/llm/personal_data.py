@@ -105,16 +105,22 @@ def spans_of(text: Column, kind: Kind) -> Column:
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["between"])
         end = start + F.coalesce(F.length(piece["found"]), F.lit(0))
-        near = F.lower(F.right(piece["between"], F.lit(CONTEXT)))
-        score = kind.score + F.when(near.rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
+        before = F.right(F.concat(state["before"], piece["between"]), F.lit(CONTEXT))
+        # In a list, the context of one entry holds for the next.
+        listed = state["told"] & (F.length(piece["between"]) <= CONTEXT)
+        told = listed | F.lower(before).rlike(rf"\b(?:{kind.context})")
+        score = kind.score + F.when(told, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"))
         kept = piece["found"].isNotNull() & kind.valid(piece["found"]) & (score >= MIN_SCORE)
-        return F.struct(end.alias("at"), F.when(kept, F.array_append(state["spans"], span))
+        passed = F.right(F.concat(before, F.coalesce(piece["found"], F.lit(""))), F.lit(CONTEXT))
+        return F.struct(end.alias("at"), passed.alias("before"), told.alias("told"),
+                        F.when(kept, F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
     walked = F.aggregate(F.arrays_zip(between.alias("between"), found.alias("found")),
-                         F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
+                         F.struct(F.lit(0).alias("at"), F.lit("").alias("before"),
+                                  F.lit(False).alias("told"), none.alias("spans")), step,
                          lambda state: state["spans"])
     maybe = F.contains(text, F.lit(kind.needs)) & text.rlike(kind.pattern) if kind.needs else \
         text.rlike(kind.pattern)

@@ -159,6 +159,14 @@ def test_account_number_ends_where_its_country_says(spark, after):
     assert _found(spark, f"IBAN DE89 3704 0044 0532 0130 00{after}") == ["DE89 3704 0044 0532 0130 00"]
 
 
+def test_ids_in_a_list_share_their_context(spark):
+    # Made-up ids.
+    ids = ["123-45-6789", "987-65-4321", "234-56-7890", "345-67-8901", "456-78-9012"]
+    assert _found(spark, "SSNs: " + ", ".join(ids)) == ids
+    assert _found(spark, "SSN\n" + "".join(f"Person {i}: {n}\n" for i, n in enumerate(ids))) == ids
+    assert _found(spark, "Parts " + ", ".join(ids)) == []
+
+
 def test_fingerprints_follow_edits(docs, empty):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs.where("doc_id is not null")).collect()}
     for i, text in enumerate(TEXTS):
