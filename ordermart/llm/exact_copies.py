@@ -1,7 +1,7 @@
-"""Exact duplicate removal by a tree merge of sorted digest runs.
+"""Exact duplicate removal by grouping digests in rounds.
 
-Every row becomes a SHA-256 digest of its normalised text in one of R sorted
-runs.  Runs then merge in rounds, ``FAN_IN`` neighbours at a time, until one
+Every row becomes a SHA-256 digest of its normalised text in one of R
+runs.  Runs are then grouped in rounds, ``FAN_IN`` neighbours at a time, until one
 level holds each digest once.  At every level a digest keeps only its best
 row and its count, so a text that fills a third of the corpus is one row per
 run after the first round and never meets in one task.
@@ -29,14 +29,14 @@ def _run_count(spark: SparkSession) -> int:
 
 
 def digest_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write (id, row, digest, run) as sorted runs to the shared folder and read them back."""
+    """Write (id, row, digest, run) as runs to the shared folder and read them back."""
     spark = docs.sparkSession
     runs = _run_count(spark)
     path = work_dir(spark, "digest_runs")
     (docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                  folded_sha256(F.col(text_col)).alias("digest"))
      .withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs)).cast("int"))
-     .repartition(shuffle_partitions(spark), "run").sortWithinPartitions("run", "digest")
+     .repartition(shuffle_partitions(spark), "run")
      .write.parquet(path))
     return spark.read.parquet(path)
 
