@@ -17,7 +17,7 @@ from ordermart.session import shuffle_partitions
 
 WINDOW = 12
 # Bytes rank by their value modulo 8, in this order; the other four remainders share the last rank.
-# Each rank has some of every script's bytes, and the first ones are neither common letters nor lead bytes.
+# The first ranks hold few of the common English letters, so anchors don't crowd.
 _RANKS = (2, 6, 7, 3)
 _WHITE_SPACE = " \n\r\t\v\f"
 
