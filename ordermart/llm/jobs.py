@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
-    bpe, exact_copies, fingerprints, near_copies, packing, personal_data, quality, sharding, token_files, toxicity)
+    bpe, divergence, exact_copies, fill_in_middle, fingerprints, near_copies, packing, personal_data, quality,
+    sharding, token_files, toxicity, url_filter)
 from ordermart.llm.text import is_held_out
 from ordermart.session import prepare, work_dir
 
@@ -103,3 +104,33 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint beside those of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+# Host, path and verdict of the address rules; every other address is allowed.
+ADDRESS_RULES = [
+    url_filter.Rule("org", "/", url_filter.ALLOW),
+    url_filter.Rule("example.org", "/es/", url_filter.BLOCK),
+    url_filter.Rule("example.org", "/en/1", url_filter.BLOCK),
+    url_filter.Rule("com", "/fr/", url_filter.ALLOW),
+    url_filter.Rule("com", "/de/", url_filter.BLOCK),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by its address, and the rule that says so."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, ADDRESS_RULES).select("page_id", "judged.*")
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording departs from other sources, and its most typical terms."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document with its middle moved to the end, and of the text restored from that."""
+    moved = fill_in_middle.rearrange_middles(_table(spark, folder, "documents"))
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(original.cast("binary"), 256).alias("restored_sha256"))
