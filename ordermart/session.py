@@ -13,6 +13,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Python workers share an executor's memory with the JVM and hold a few copies of each batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
