@@ -33,24 +33,16 @@ from ordermart.session import shuffle_partitions, work_dir
 
 # Orders of the shingles under which two texts must share a prefix shingle; odd multipliers that
 # deal equally rare shingles out anew.
-ORDERS = (1, 0x9E3779B1, 0x85EBCA6B)
-REMEMBERED_WORDS = 400_000
+ORDERS = (1, 0x1E3779B97F4A7C15, 0x5851F42D4C957F2D)
+# Shingle hashes that one range holds on average, and that a task gathers before it deals them out.
+RANGE_HASHES = GATHERED_HASHES = 1 << 20
+# Bytes of text that a word takes at least, on average; only the number of ranges depends on it.
+BYTES_PER_WORD = 6
 # Comparing all texts of different components waits until it takes at most so many pairs for each
 # prefix shingle; how many links are found doesn't depend on it.
 PAIRS_PER_POSTING = 2
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hashes = WordHashes()
-
-
 def shingles(text: str | None, words: int) -> np.ndarray:
     """Distinct hashes of each run of ``words`` words; a shorter text is one run.
 
@@ -59,7 +51,7 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     parts = lowered_bytes(text).split()
     if not parts:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, parts), np.uint64, len(parts))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, parts), np.uint64, len(parts))
     runs = max(1, len(parts) - words + 1)
     mixed = np.full(runs, min(words, len(parts)), np.uint64)
     for i in range(min(words, len(parts))):
@@ -69,32 +61,36 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def _spread(rows: DataFrame, words: int, bits: int) -> DataFrame:
-    """One row per batch of texts and range of hashes, with the hashes' low bits and their texts.
+    """One row per batch of texts and range of hashes, with the hashes and their texts.
 
     The row of range 0 also lists the batch's ids, set sizes and set digests.
     """
+    def dealt(batch: int, ids: list, sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sizes = [len(s) for s in sets]
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes)
+        hashes, owners = hashes[order], np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)[order]
+        parts, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
+        if not len(parts) or parts[0]:
+            parts, starts = np.append(np.uint64(0), parts), np.append(0, starts)
+        found = [{"batch": batch, "part": part, "hashes": hashes[a:b].tobytes(), "owners": owners[a:b].tobytes()}
+                 for part, a, b in zip(parts.tolist(), starts, [*starts[1:], len(hashes)])]
+        found[0] |= {"ids": ids, "sizes": sizes, "digests": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]}
+        yield pa.RecordBatch.from_pylist(found, _PACKED)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
-            sizes = [len(s) for s in sets]
-            hashes = np.concatenate(sets) if sets else np.empty(0, np.uint64)
-            owners = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
-            parts = (hashes >> np.uint64(64 - bits)).astype(np.uint16)
-            order = np.argsort(parts, kind="stable")
-            low = (hashes[order] >> np.uint64(32 - bits)).astype(np.uint32)
-            owners = owners[order]
-            ends = np.searchsorted(parts[order], np.arange(1 << bits), "right")
-            key = xxhash.xxh64_intdigest(repr((batch.column("row")[0].as_py(), len(sets)))) >> 1
-            for part, (a, b) in enumerate(zip(np.concatenate(([0], ends[:-1])), ends)):
-                first = part == 0
-                yield pa.RecordBatch.from_pylist([{
-                    "batch": key, "part": part, "hashes": low[a:b].tobytes(),
-                    "owners": owners[a:b].tobytes(), "counts": None,
-                    "ids": batch.column("id").to_pylist() if first else None,
-                    "sizes": sizes if first else None,
-                    "digests": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets] if first else None,
-                }], _PACKED)
-    return rows.mapInArrow(run, _PACKED_DDL)
+        first, ids, sets, held = None, [], [], 0
+        for row, name, text in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+            first = row if first is None else first
+            ids.append(name)
+            sets.append(shingles(text, words))
+            held += len(sets[-1])
+            if held >= GATHERED_HASHES:
+                yield from dealt(first, ids, sets)
+                first, ids, sets, held = None, [], [], 0
+        if sets:
+            yield from dealt(first, ids, sets)
+    return rows.select("row", "id", "text").mapInArrow(run, _PACKED_DDL)
 
 
 _PACKED_DDL = ("batch long, part int, hashes binary, owners binary, counts binary, ids array<long>, "
@@ -104,21 +100,25 @@ _PACKED = pa.schema([("batch", pa.int64()), ("part", pa.int32()), ("hashes", pa.
                      ("sizes", pa.list_(pa.int32())), ("digests", pa.list_(pa.binary()))])
 
 
-def _array(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint32)
+def _joined_array(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(data.as_buffer(), kind) for data in column])
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
     """Of one range of hashes: keep those of two texts or more, with their number of texts."""
-    rows = table.to_pylist()
-    hashes = [_array(r["hashes"]) for r in rows]
-    _, places, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    found = np.split(counts[places].astype(np.uint32), np.cumsum([len(h) for h in hashes])[:-1])
-    for row, own, count in zip(rows, hashes, found):
-        shared = count > 1
-        row["hashes"], row["counts"] = own[shared].tobytes(), count[shared].tobytes()
-        row["owners"] = _array(row["owners"])[shared].tobytes()
-    return pa.Table.from_pylist(rows, _PACKED)
+    hashes = _joined_array(table["hashes"], np.uint64)
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    equal = np.diff(starts, append=len(hashes))
+    counts = np.empty(len(hashes), np.uint32)
+    counts[order] = np.repeat(equal, equal)
+    owners, shared = _joined_array(table["owners"], np.uint32), counts > 1
+    ends = np.cumsum([len(data.as_buffer()) // 8 for data in table["hashes"]])
+    kept = [slice(a, b) for a, b in zip([0, *ends[:-1]], ends)]
+    for name, values in (("hashes", hashes), ("owners", owners), ("counts", counts)):
+        found = pa.array([values[k][shared[k]].tobytes() for k in kept], pa.binary())
+        table = table.set_column(table.column_names.index(name), name, found)
+    return table
 
 
 _SETS_DDL = "id long, size int, digest binary, shared array<long>, prefixes array<array<long>>"
@@ -129,12 +129,9 @@ _SETS = pa.schema([("id", pa.int64()), ("size", pa.int32()), ("digest", pa.binar
 def _candidates(percent: int):
     """Put the texts of a batch together again; only those that can have a partner keep shingles."""
     def run(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: r["part"])
-        names = next(r for r in rows if r["ids"] is not None)
-        owners = np.concatenate([_array(r["owners"]) for r in rows])
-        counts = np.concatenate([_array(r["counts"]) for r in rows])
-        hashes = np.concatenate([_array(r["hashes"]) + (np.int64(r["part"]) << np.int64(32))
-                                 for r in rows])
+        hashes, owners, counts = (_joined_array(table[c], kind) for c, kind in (
+            ("hashes", np.int64), ("owners", np.uint32), ("counts", np.uint32)))
+        names = next(r for r in table.select(["ids", "sizes", "digests"]).to_pylist() if r["ids"] is not None)
         order = np.argsort(owners, kind="stable")
         ends = np.searchsorted(owners[order], np.arange(len(names["ids"])), "right")
         out, start = [], 0
@@ -147,17 +144,21 @@ def _candidates(percent: int):
             if size and room > 0:
                 found, count = hashes[own], counts[own]
                 row["shared"] = found
-                row["prefixes"] = [found[np.lexsort((found * np.int64(m) & 0xFFFFFFFF, count))[:room]]
-                                   for m in ORDERS]
+                row["prefixes"] = [found[np.lexsort((found * np.int64(m), count))[:room]] for m in ORDERS]
             out.append(row)
         return pa.Table.from_pylist(out, _SETS)
     return run
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Every text's set size and digest; if it can have a partner, also its shared shingles."""
+    """Every text's set size and digest; if it can have a partner, also its shared shingles.
+
+    Hashes are counted range by range.  The number of ranges follows from the
+    amount of text, so each fits into a task whatever the size of the corpus.
+    """
     spark = docs.sparkSession
-    bits = max(4, min(16, (shuffle_partitions(spark) - 1).bit_length()))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    bits = min(20, max(4, (size // (BYTES_PER_WORD * RANGE_HASHES)).bit_length()))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.monotonically_increasing_id().alias("row"))
     path = work_dir(spark, "shingle_sets")
