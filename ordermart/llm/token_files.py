@@ -9,6 +9,7 @@ vectorised numpy operations.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,10 @@ from ordermart.session import shuffle_partitions
 
 # Ids in a block before the next document starts a new one.
 BLOCK_IDS = 1 << 18
+# Runs of white space from this length on are split off before the pattern sees them: its look-ahead
+# can only go back over several hundred thousand characters.  The class is Unicode's White_Space.
+LONG_GAP = 100_000
+_GAPS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_GAP)
 
 
 def pack_bits(values: np.ndarray, width: int) -> bytes:
@@ -74,12 +79,27 @@ class ByteLevelEncoder:
                  for token, i in tokenizer.get_vocab(with_added_tokens=False).items()
                  if token not in specials}
         self.size = tokenizer.get_vocab_size(with_added_tokens=True)
+        self._specials = tuple(specials)
         self._encoding = tiktoken.Encoding("byte-level", pat_str=self.PATTERN,
                                            mergeable_ranks=ranks, special_tokens=specials)
+        self._gap_encoding = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Ids as unsigned 32-bit integers; a missing text has none."""
-        return self._encoding.encode_to_numpy(text or "", allowed_special="all")
+        text = text or ""
+        if len(text) < LONG_GAP:
+            return self._ids(text)
+        parts, start = [], 0
+        for gap in _GAPS.finditer(text):
+            # The last white space belongs to what follows, unless the text or a special token ends the gap.
+            end = gap.end() - (gap.end() < len(text) and not text.startswith(self._specials, gap.end()))
+            parts += [self._ids(text[start:gap.start()]),
+                      self._gap_encoding.encode_to_numpy(text[gap.start():end], disallowed_special=())]
+            start = end
+        return np.concatenate([*parts, self._ids(text[start:])])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=2)
