@@ -67,6 +67,7 @@ class Kind:
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_KEY = r"[A-Za-z0-9_/+-]"
 # Characters of an account number, by the countries that use that many.
 _IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
@@ -92,6 +93,10 @@ KINDS = (
          mod_97, 0.8, "iban|account|bank|konto"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda v: F.lit(True), 0.3, "ssn|social security|national id|tax id"),
+    # Keys and tokens: long runs that hold a digit and look random, after a word that says so.
+    Kind("secret", rf"(?<!{_KEY})(?=[A-Za-z_/+-]*+[0-9]){_KEY}{{20,}}+",
+         lambda v: F.size(F.array_distinct(F.split(v, ""))) >= 10, 0.3,
+         "token|secret|password|passwd|api.?key|access.?key|private.?key|credential|bearer"),
 )
 
 
