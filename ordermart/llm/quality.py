@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from ordermart.llm.labelled import labelled_sample
+from ordermart.llm.text import is_held_out
 
 # Labelled documents of each class that the model is fitted on.
 ROWS_PER_CLASS = 4000
@@ -58,10 +59,12 @@ class QualityModel:
     weights: np.ndarray
     offset: float
 
+    def margin(self, text: str | None) -> float:
+        return float(surface_features(text) @ self.weights) + self.offset
+
     def score(self, text: str | None) -> float:
         """0 to 1; ``CUT_SCORE`` and above is good."""
-        margin = float(surface_features(text) @ self.weights) + self.offset
-        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.margin(text), -30, 30))))
 
 
 def fit_preferences(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3,
@@ -88,7 +91,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                 id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Fit on at most ``ROWS_PER_CLASS`` labelled documents of each class.
 
+    The cut is taken from all documents whose labels may be learnt from.
     Without labels of both classes every document scores ``CUT_SCORE``.
+    Missing texts count as empty, repeated rows count each, and labels
+    without a document are ignored.
     """
     sample, share = labelled_sample(docs, labels, label, ROWS_PER_CLASS, id_col, text_col)
     rows = sample.select(surface_feature_list("text").alias("x"), "label").toArrow()
@@ -96,25 +102,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
     good = np.asarray(rows["label"]).astype(bool)
     if good.all() or not good.any():
         return QualityModel(np.zeros(len(surface_features(""))), at_cut)
-    features = np.array(rows["x"].to_pylist(), np.float32)
-    weights = fit_preferences(features, good)
-    scores = features @ weights
-    cut = share_quantile(scores, np.where(good, share / good.sum(), (1 - share) / (~good).sum()),
-                         1 - share)
-    return QualityModel(weights, at_cut - cut)
+    model = QualityModel(fit_preferences(np.array(rows["x"].to_pylist(), np.float32), good), 0.0)
+    known = labels.where(F.col(label).isin(0, 1) & ~is_held_out(F.col(id_col))).select(id_col)
+    margins = (docs.select(id_col, quality_margin(model, F.col(text_col)).alias("margin"))
+               .join(known, id_col).select("margin").checkpoint())
+    return QualityModel(model.weights, at_cut - share_quantile(margins, 1 - share))
 
 
-def share_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
-    """The midpoint where ``share`` of the weight lies below."""
-    order = np.argsort(values, kind="stable")
-    values, below = values[order], np.cumsum(weights[order])
-    i = int(np.clip(np.searchsorted(below, share * below[-1]), 0, len(values) - 2))
-    return float(values[i] + values[i + 1]) / 2
+def share_quantile(margins: DataFrame, share: float) -> float:
+    """The midpoint between the values below and above which ``share`` and the rest of all rows lie."""
+    below = margins.agg(F.percentile_approx("margin", share, 100_000)).first()[0]
+    above = margins.where(F.col("margin") > below).agg(F.min("margin")).first()[0]
+    return below if above is None else (below + above) / 2
 
 
-def quality_score(model: QualityModel, text: Column) -> Column:
-    """Score column of whole texts; a missing text counts as empty."""
+def quality_margin(model: QualityModel, text: Column) -> Column:
+    """Unbounded score column of whole texts; a missing text counts as empty."""
     @F.arrow_udf(DoubleType())
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in texts.to_pylist()], pa.float64())
-    return score(text)
+    def margin(texts: pa.Array) -> pa.Array:
+        return pa.array([model.margin(t) for t in texts.to_pylist()], pa.float64())
+    return margin(text)
+
+
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """Score column of whole texts, 0 to 1; a missing text counts as empty."""
+    return 1 / (1 + F.exp(-F.least(F.greatest(quality_margin(model, text), F.lit(-30.0)), F.lit(30.0))))
