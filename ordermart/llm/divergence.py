@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import shuffle_partitions
+
 # Whatever lies between terms: all of ASCII but its letters.
 _BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # A term must occur in so many documents of its language.
@@ -203,8 +205,12 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     groups = (merged.select("lang", F.inline("by_source")).groupBy("lang", "source")
               .agg(F.sum("occurrences").alias("total"))
               .groupBy("lang").agg(F.collect_list(F.struct("source", "total")).alias("groups")))
+    # Each language's groups are dealt out in copies, so the terms of one language fill all tasks.
+    parts = shuffle_partitions(docs.sparkSession)
+    groups = kept.join(groups, "lang").withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    terms = merged.withColumn("at", F.pmod(F.hash("term"), F.lit(parts)))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return (merged.join(kept.join(groups, "lang"), "lang")
+    return (terms.join(groups, ["lang", "at"])
             .mapInArrow(_partial_values(top_terms), "lang string, source string, part string, item string, value long")
             .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
             .withColumn("rank", F.row_number().over(order))
