@@ -12,6 +12,7 @@ from ordermart.llm.text import is_held_out
 from ordermart.session import prepare, work_dir
 
 SHARDS = 16
+SEQUENCE_TOKENS = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,7 +46,9 @@ def word_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of documents that fill training sequences of 1,024 tokens."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"),
-                                    bpe.tokenizer_file("byte_bpe_50k.json"))
+                                    bpe.tokenizer_file("byte_bpe_50k.json"),
+                                    packing.Limits(tokens=SEQUENCE_TOKENS, segments=SEQUENCE_TOKENS,
+                                                   loss_tokens=SEQUENCE_TOKENS))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 

@@ -103,6 +103,14 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_long_white_space_encodes_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encode = Tokenizer.from_file(path), token_files.byte_level_encoder(path)
+    gap = " " * token_files.LONG_GAP
+    for text in (" " * 2_000_000, f"a{gap}b", f"{gap}\n\tb {gap}", f"a{gap}<|endoftext|>{gap}\u3000é"):
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
 def test_bits_unpack_anywhere(width):
     values = np.random.default_rng(width).integers(0, 1 << width, 1000, dtype=np.uint64)
@@ -125,6 +133,30 @@ def test_packing_keeps_every_limit():
     assert all(sorted(ids) == list(range(n)) for ids, n in zip(seen.values(), sizes))
 
 
+def test_packed_pieces_make_up_every_document(docs, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    found, sequences = {}, {}
+    for p in packing.pack_documents(docs.unionAll(docs), path).collect():
+        found.setdefault(p.doc_id, []).append(p)
+        sequences.setdefault(p.sequence_id, []).append(p)
+    for doc_id, pieces in found.items():
+        text = "one text" if doc_id is None else TEXTS[doc_id] or ""
+        want = library.encode(text, add_special_tokens=False).ids + [0]
+        assert {p.doc_tokens for p in pieces} == {len(want)}
+        # Every document was given twice.
+        covered = sorted((at, token) for p in pieces for at, token in
+                         enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start))
+        assert covered == sorted([*enumerate(want)] * 2)
+    assert set(found) == {None, *range(len(TEXTS))}
+    for pieces in sequences.values():
+        pieces.sort(key=lambda p: p.offset)
+        ends = np.cumsum([p.length for p in pieces])
+        assert [p.offset for p in pieces] == [0, *ends[:-1]]
+        assert ends[-1] == 1024 or ends[-1] & (ends[-1] - 1) == 0
+    assert packing.pack_documents(empty, path).count() == 0
+
+
 def test_shards_are_even_and_keep_copies_together(docs, empty):
     rows = sharding.shard_documents(docs, 3).collect()
     slots = {}
@@ -136,6 +168,17 @@ def test_shards_are_even_and_keep_copies_together(docs, empty):
     assert sharding.longest_first([(5, "a"), (4, "b"), (3, "c"), (3, "d")], 2) == {"a": 0, "b": 1, "c": 1, "d": 0}
 
 
+def test_shards_hold_equal_bytes_and_whole_groups(spark):
+    # Made-up texts, each given one to six times.
+    texts = [f"{i} " * _draw.randrange(1, 200) for i in range(400) for _ in range(1 + i % 6)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5)
+    homes, loads = {}, dict.fromkeys(range(5), 0)
+    for r in rows.collect():
+        assert homes.setdefault(texts[r.doc_id], r.shard) == r.shard
+        loads[r.shard] += len(texts[r.doc_id]) + 1
+    assert max(loads.values()) - min(loads.values()) < 0.01 * sum(loads.values()) / 5
+
+
 def test_personal_data_needs_its_checksum(spark):
     # Made-up addresses and numbers.
     text = "é a@b.com, 1.2.3.4, 999.1.1.1, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (555) 123-4567"
@@ -167,6 +210,14 @@ def test_ids_in_a_list_share_their_context(spark):
     assert _found(spark, "Parts " + ", ".join(ids)) == []
 
 
+def test_secrets_need_a_telling_word(spark):
+    # Made-up keys.
+    key = "Zk39vQ0a7LmXw2Rt8YbN"
+    assert _found(spark, f'token = "{key}", API_KEY={key}x') == [key, f"{key}x"]
+    assert _found(spark, f"order {key}") == []
+    assert _found(spark, "password: aaaaaaaaaaaaaaaaaaaa1, secret: nothingbutverylongwordshere") == []
+
+
 def test_fingerprints_follow_edits(docs, empty):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs.where("doc_id is not null")).collect()}
     for i, text in enumerate(TEXTS):
@@ -221,3 +272,13 @@ def test_preferences_rank_and_cut(spark):
     model = quality.fit_quality(docs, docs)
     assert model.score(rows[1][1]) >= quality.CUT_SCORE > model.score(rows[0][1])
     assert 0 <= model.score(None) <= 1
+
+
+def test_quality_cut_follows_all_labels(spark, monkeypatch):
+    # Made up: quality falls with the share of marks, and most documents are good.
+    rows = [(i, "word " * (i % 100 + 1) + "$$$ " * (100 - i % 100), int(i % 100 >= 20)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    monkeypatch.setattr(quality, "ROWS_PER_CLASS", 60)
+    model = quality.fit_quality(docs, docs)
+    passed = sum(model.score(text) >= quality.CUT_SCORE for _, text, _ in rows)
+    assert abs(passed - 800) <= 20
