@@ -35,7 +35,7 @@ from ordermart.session import shuffle_partitions, work_dir
 # deal equally rare shingles out anew.
 ORDERS = (1, 0x1E3779B97F4A7C15, 0x5851F42D4C957F2D)
 # Shingle hashes that one range holds on average, and that a task gathers before it deals them out.
-RANGE_HASHES = GATHERED_HASHES = 1 << 20
+RANGE_HASHES = GATHERED_HASHES = 1 << 19
 # Bytes of text that a word takes at least, on average; only the number of ranges depends on it.
 BYTES_PER_WORD = 6
 # Comparing all texts of different components waits until it takes at most so many pairs for each

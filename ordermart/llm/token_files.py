@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,11 @@ class ByteLevelEncoder:
         self._specials = tuple(specials)
         self._encoding = tiktoken.Encoding("byte-level", pat_str=self.PATTERN,
                                            mergeable_ranks=ranks, special_tokens=specials)
-        self._gap_encoding = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self._ranks = ranks
+
+    @cached_property
+    def _gap_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=self._ranks, special_tokens={})
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Ids as unsigned 32-bit integers; a missing text has none."""

@@ -44,7 +44,8 @@ IDENTITY_TERMS = (
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 # Lengths in bytes of the word beginnings that count as features.
 _BEGINNINGS = (4, 5, 6, 7)
-REMEMBERED_WORDS = 400_000
+# Words whose weight a task remembers; most of a text's words are common ones.
+REMEMBERED_WORDS = 50_000
 
 
 def words_of(text: str | None) -> set[bytes]:
