@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import money, money_out
 from ordermart.functions.text import trim_spaces
 from ordermart.functions.times import hour_boundaries
-from ordermart.operators.cleaning import valid_payments
+from ordermart.operators.cleaning import clean_orders, valid_payments
 from ordermart.operators.joins import hot_key_salts, skew_safe_join, task_share
 
 
@@ -29,10 +29,14 @@ def orphan_payments(raw_payments: DataFrame, raw_orders: DataFrame) -> DataFrame
 
 
 def orphan_reviews(raw_reviews: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    """Review rows whose trimmed order id matches no raw order (a NULL id is an orphan)."""
+    """Review rows whose trimmed order id matches no order that cleaning keeps.
+
+    So a review is an orphan when its order never arrived, when all rows of its
+    order are unusable, and when its own order id is missing or blank.
+    """
     reviews = raw_reviews.select("review_id", "order_id", "review_score",
                                  trim_spaces("order_id").alias("_key"))
-    ids = _raw_order_ids(raw_orders).withColumnRenamed("order_id", "_key")
+    ids = clean_orders(raw_orders).select(F.col("order_id").alias("_key")).distinct()
     return reviews.join(ids, "_key", "left_anti").drop("_key")
 
 
@@ -151,8 +155,9 @@ GROUP BY 1
 """
 
 ORPHAN_REVIEWS_SQL = """
+WITH co AS ({clean_orders})
 SELECT review_id, order_id, review_score FROM raw_reviews r
-WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE trim(o.order_id, ' ') = trim(r.order_id, ' '))
+WHERE NOT EXISTS (SELECT 1 FROM co WHERE co.order_id = trim(r.order_id, ' '))
 """
 
 ORPHAN_ORDERS_SQL = """
