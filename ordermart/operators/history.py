@@ -6,53 +6,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.cleaning import clean_customers
-from ordermart.sources.catalog import current_version, publish_tables, read_published
+from ordermart.sources.catalog import (
+    commit_version, current_version, read_published, stage_version, write_version_table)
 
 # Compared in this order when different records share a load time.
 RECORD = ("customer_unique_id", "customer_zip_code", "customer_city", "customer_state")
 HISTORY_TABLE = "customer_address_history"
-APPLIED_TABLE = "applied_loads"
+OBSERVED_TABLE = "observed_records"
 
 
-def address_versions(records: DataFrame) -> DataFrame:
-    """One row per run of equal successive records of a customer id, with its validity period.
+def observed_records(raw_customers: DataFrame) -> DataFrame:
+    """The record of each customer id at each load time, as ``record`` and ``valid_from``.
 
-    ``records`` holds customer_id, the record columns and valid_from.  Of
-    different records with the same time, the greatest counts (NULL lowest).
+    Of different records with the same time, the greatest counts (NULL lowest).
     """
-    seen = records.groupBy("customer_id", "valid_from").agg(
-        F.max(F.struct(*RECORD)).alias("record"))
+    return _greatest(clean_customers(raw_customers, "_loaded_at").filter(F.col("customer_id") != "")
+                     .select("customer_id", F.col("_loaded_at").alias("valid_from"),
+                             F.struct(*RECORD).alias("record")))
+
+
+def _greatest(observed: DataFrame) -> DataFrame:
+    return observed.groupBy("customer_id", "valid_from").agg(F.max("record").alias("record"))
+
+
+def address_versions(observed: DataFrame) -> DataFrame:
+    """One row per run of equal successive records of a customer id, with its validity period."""
     in_time = Window.partitionBy("customer_id").orderBy("valid_from")
     before = F.lag("record").over(in_time)
-    starts = seen.withColumn("_new", before.isNull() | ~F.col("record").eqNullSafe(before)).filter("_new")
+    starts = observed.withColumn("_new", before.isNull() | ~F.col("record").eqNullSafe(before)).filter("_new")
     return starts.withColumn("valid_to", F.lead("valid_from").over(in_time)).select(
         "customer_id", "record.*", "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
 
 
 def extend_address_history(spark: SparkSession, root: str, raw_customers: DataFrame) -> None:
-    """Add newly loaded customer rows to the history kept under ``root``.
+    """Add loaded customer rows to the history kept under ``root``.
 
-    Load times only grow, so rows up to the newest applied load time were
-    applied before and are skipped: loading the same rows again changes
-    nothing.  Readers switch to the extended history at once.
+    All observed records are kept beside the history, so rows may come late and
+    in any order: one that lies within a known period splits it.  Rows seen
+    before change nothing.  Readers switch to the extended history at once.
     """
-    stored = current_version(spark, root) is not None
-    rows = raw_customers
-    if stored:
-        applied = read_published(spark, root, APPLIED_TABLE).first()["loaded_until"]
-        if applied is not None:
-            rows = rows.filter(F.col("_loaded_at") > F.lit(applied))
-    until = rows.agg(F.max("_loaded_at")).first()[0]
-    if stored and until is None:
-        return
-    records = (clean_customers(rows, "_loaded_at").filter(F.col("customer_id") != "")
-               .select("customer_id", *RECORD, F.col("_loaded_at").alias("valid_from")))
-    if stored:
-        records = records.unionByName(
-            read_address_history(spark, root).drop("valid_to", "is_current"))
-    loads = spark.createDataFrame([(until,)], "loaded_until timestamp_ntz")
-    publish_tables(spark, root, {HISTORY_TABLE: address_versions(records), APPLIED_TABLE: loads})
+    observed = observed_records(raw_customers)
+    if current_version(spark, root) is not None:
+        observed = _greatest(observed.unionByName(read_published(spark, root, OBSERVED_TABLE)))
+    version = stage_version(spark, root, {OBSERVED_TABLE: observed})
+    observed = spark.read.parquet(f"{version}/{OBSERVED_TABLE}")
+    write_version_table(version, HISTORY_TABLE, address_versions(observed))
+    commit_version(spark, version)
 
 
 def read_address_history(spark: SparkSession, root: str) -> DataFrame:

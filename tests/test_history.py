@@ -44,3 +44,14 @@ def test_empty_first_load(spark, scratch):
     assert _periods(spark, scratch) == []
     extend_address_history(spark, scratch, _rows(spark, ("c1", "1", 1)))
     assert _periods(spark, scratch) == [("c1", "1", 1, None, True)]
+
+
+def test_late_and_equal_load_times_count(spark, scratch):
+    extend_address_history(spark, scratch, _rows(spark, ("c1", "1", 1), ("c1", "1", 5), ("c1", "1", 7)))
+    # Another file with the newest load time brings a new customer.
+    extend_address_history(spark, scratch, _rows(spark, ("c2", "8", 7)))
+    # A row that comes late splits the period it lies in; the old address returns when next seen.
+    extend_address_history(spark, scratch, _rows(spark, ("c1", "2", 3), ("c3", "9", 2)))
+    assert _periods(spark, scratch) == [
+        ("c1", "1", 1, 3, False), ("c1", "1", 5, None, True), ("c1", "2", 3, 5, False),
+        ("c2", "8", 7, None, True), ("c3", "9", 2, None, True)]
