@@ -35,11 +35,11 @@ def merge_order_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     ``buckets`` counts only when this call creates the table.  A stored table
     that lacks a column raises an error and stays as it is.
     """
-    exists = path_exists(spark, table_path)
+    # Written last when a table is created, so a first batch that fails or is empty leaves none.
+    layout = f"{table_path}/{LAYOUT}"
+    exists = path_exists(spark, layout)
     if exists:
-        buckets = spark.read.json(f"{table_path}/{LAYOUT}").first()["buckets"]
-    else:
-        spark.range(1).select(F.lit(buckets).alias("buckets")).write.json(f"{table_path}/{LAYOUT}")
+        buckets = spark.read.json(layout).first()["buckets"]
     incoming = (batch.withColumn("order_id", trim_spaces("order_id"))
                 .filter(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
                 .select(*RAW_ORDER_COLUMNS).withColumn("_bucket", _bucket(buckets))
@@ -58,6 +58,8 @@ def merge_order_batch(spark: SparkSession, table_path: str, batch: DataFrame,
               .select("row.*", "_bucket").checkpoint(eager=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(table_path))
+    if not exists:
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.json(layout)
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame:
