@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import (
-    catalog_reports, cleaning, cohorts, delays, integrity, items, mart, monitoring, payments, quality,
-    reviews, rfm, sales, staging)
+    addresses, catalog_reports, cleaning, cohorts, delays, history, integrity, items, mart, monitoring,
+    payments, quality, reviews, rfm, sales, staging)
 from ordermart.session import checkpoint_dir, prepare
 from ordermart.sources import raw
 from ordermart.sources.catalog import publish_tables, read_published
@@ -278,7 +278,7 @@ def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Reviews whose order id matches no raw order."""
+    """Reviews whose order never arrived or has no usable row."""
     prepare(spark)
     return integrity.orphan_reviews(raw.raw_reviews(spark, folder), raw.raw_orders(spark, folder))
 
@@ -377,6 +377,17 @@ def sales_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     return items.sales_by_seller(raw.raw_order_items(spark, folder), clean_orders(spark, folder))
 
 
+def orders_with_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders with the address that their customer had at the time of purchase."""
+    return addresses.orders_with_address(clean_orders(spark, folder), raw.raw_customers(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered item sales by product category, customer state and month, with every subtotal."""
+    return items.sales_cube(raw.raw_order_items(prepare(spark), folder), orders_with_address(spark, folder),
+                            raw.raw_products(spark, folder))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share orders, with how much more often than by chance."""
     return items.products_bought_together(raw.raw_order_items(prepare(spark), folder))
@@ -401,6 +412,8 @@ def reference_sql() -> dict[str, str]:
                clean_customers=cleaning.CLEAN_CUSTOMERS_SQL,
                order_payments=payments.ORDER_PAYMENTS_SQL, segments=segments, sales=sales_sql,
                k=TOP_K)
+    addressed = addresses.ORDERS_WITH_ADDRESS_SQL.format(
+        clean_orders=cleaning.CLEAN_ORDERS_SQL, history=history.CUSTOMER_ADDRESS_HISTORY_SQL)
     return {
         "clean_orders": cleaning.CLEAN_ORDERS_SQL,
         "unusable_orders": cleaning.UNUSABLE_ORDERS_SQL,
@@ -426,7 +439,7 @@ def reference_sql() -> dict[str, str]:
         "nonpositive_orders": quality.NONPOSITIVE_ORDERS_SQL.format(**ctx),
         "dataset_profile": quality.DATASET_PROFILE_SQL,
         "orphan_payments": integrity.ORPHAN_PAYMENTS_SQL,
-        "orphan_reviews": integrity.ORPHAN_REVIEWS_SQL,
+        "orphan_reviews": integrity.ORPHAN_REVIEWS_SQL.format(**ctx),
         "orphan_orders": integrity.ORPHAN_ORDERS_SQL.format(**ctx),
         "duplicate_customer_ids": integrity.DUPLICATE_CUSTOMER_IDS_SQL.format(**ctx),
         "duplicate_raw_rows": integrity.DUPLICATE_RAW_ROWS_SQL,
@@ -443,6 +456,8 @@ def reference_sql() -> dict[str, str]:
         "sales_by_product_category": items.SALES_BY_PRODUCT_CATEGORY_SQL.format(
             clean=cleaning.CLEAN_ORDERS_SQL),
         "sales_by_seller": items.SALES_BY_SELLER_SQL.format(clean=cleaning.CLEAN_ORDERS_SQL),
+        "orders_with_address": addressed,
+        "sales_cube": items.SALES_CUBE_SQL.format(addressed=addressed),
         "products_bought_together": items.PRODUCTS_BOUGHT_TOGETHER_SQL,
         "customer_cohorts": cohorts.CUSTOMER_COHORTS_SQL.format(**ctx),
         "payment_mix_by_month": sales.PAYMENT_MIX_BY_MONTH_SQL.format(**ctx),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import money, money_out
 from ordermart.functions.text import is_blank, trim_spaces
+from ordermart.functions.times import month_start
 
 
 def clean_items(raw_order_items: DataFrame) -> DataFrame:
@@ -57,6 +58,39 @@ def sales_by_seller(raw_order_items: DataFrame, clean_orders: DataFrame) -> Data
     return _item_sales(delivered_items(raw_order_items, clean_orders), "seller_id")
 
 
+def sales_cube(raw_order_items: DataFrame, addressed_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Delivered item sales by product category, customer state and month, with every subtotal.
+
+    All eight groupings come from one pass.  A dimension that a row sums over
+    is NULL and its ``all_`` flag true, which tells it from a NULL value.
+    ``addressed_orders`` are orders with the address at purchase; an order
+    with several rows has the greatest state and the earliest month of them.
+    """
+    orders = addressed_orders.groupBy("order_id").agg(
+        F.max("customer_state").alias("customer_state"),
+        month_start(F.min("order_purchase_timestamp")).alias("order_month"),
+        F.bool_or(F.col("order_status") == "DELIVERED").alias("_delivered"),
+    ).filter("_delivered")
+    products = raw_products.groupBy(trim_spaces("product_id").alias("product_id")).agg(
+        F.max(F.lower(trim_spaces("product_category_name"))).alias("product_category"))
+    # One row per order and category is enough for every grouping.
+    sold = (raw_order_items.select(trim_spaces("order_id").alias("order_id"),
+                                   trim_spaces("product_id").alias("product_id"),
+                                   money("price").alias("price"), money("freight_value").alias("freight"))
+            .join(products, "product_id", "left").groupBy("order_id", "product_category")
+            .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("price"), F.sum("freight").alias("freight"))
+            .join(orders, "order_id"))
+
+    def total(column: str) -> Column:
+        return money_out(F.coalesce(F.sum(column), F.lit(0)))
+
+    dimensions = {"product_category": "all_categories", "customer_state": "all_states", "order_month": "all_months"}
+    return sold.cube(*dimensions).agg(
+        *((F.grouping(c) == 1).alias(flag) for c, flag in dimensions.items()),
+        F.count_distinct("order_id").alias("orders"), F.sum("items").alias("items"),
+        total("price").alias("revenue"), total("freight").alias("freight"))
+
+
 def products_bought_together(raw_order_items: DataFrame) -> DataFrame:
     """Pairs of products that share an order, with their shares and lift over chance.
 
@@ -133,3 +167,21 @@ SELECT product_a, product_b, orders_together, orders_together / a.orders AS shar
        orders_together * (SELECT count(DISTINCT order_id) FROM baskets) / (a.orders * b.orders) AS lift
 FROM pairs JOIN held a ON a.product_id = product_a JOIN held b ON b.product_id = product_b
 """
+
+SALES_CUBE_SQL = """
+WITH a AS ({addressed}),
+o AS (SELECT order_id, max(customer_state) AS customer_state,
+             CAST(date_trunc('month', min(order_purchase_timestamp)) AS TIMESTAMP) AS order_month
+      FROM a GROUP BY order_id HAVING bool_or(order_status = 'DELIVERED')),
+p AS (SELECT trim(product_id, ' ') AS product_id, max(lower(trim(product_category_name, ' '))) AS product_category
+      FROM raw_products GROUP BY 1)
+SELECT p.product_category, o.customer_state, o.order_month,
+       grouping(p.product_category) = 1 AS all_categories, grouping(o.customer_state) = 1 AS all_states,
+       grouping(o.order_month) = 1 AS all_months,
+       count(DISTINCT o.order_id) AS orders, count(*) AS items,
+       CAST(sum(coalesce(CAST(i.price AS DECIMAL(18,2)), 0)) AS DOUBLE) AS revenue,
+       CAST(sum(coalesce(CAST(i.freight_value AS DECIMAL(18,2)), 0)) AS DOUBLE) AS freight
+FROM raw_order_items i JOIN o ON o.order_id = trim(i.order_id, ' ')
+LEFT JOIN p ON p.product_id = trim(i.product_id, ' ')
+GROUP BY CUBE (p.product_category, o.customer_state, o.order_month)
+"""

@@ -59,11 +59,14 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
 
 def _salt_of(key: str, salts: dict) -> Column:
     """Salt bucket count of each row's key (1 for ordinary keys)."""
+    if not salts:
+        return F.lit(1)
     mapping = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
     return F.coalesce(F.element_at(mapping, F.col(key)), F.lit(1))
 
 
-def _salted_sides(left: DataFrame, right: DataFrame, key: str, salts: dict):
+def salted_sides(left: DataFrame, right: DataFrame, key: str, salts: dict) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``_salt``: hot keys' rows spread on the left, repeated per bucket on the right."""
     buckets = _salt_of(key, salts)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = left.withColumn("_salt", F.pmod(row_hash, buckets.cast("bigint")).cast("int"))
@@ -83,5 +86,5 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
         right = right.select(key).filter(F.col(key).isNotNull()).distinct()
     if not salts:
         return left.join(right, key, how)
-    salted_left, salted_right = _salted_sides(left, right, key, salts)
+    salted_left, salted_right = salted_sides(left, right, key, salts)
     return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
