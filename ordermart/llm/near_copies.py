@@ -38,9 +38,10 @@ ORDERS = (1, 0x1E3779B97F4A7C15, 0x5851F42D4C957F2D)
 RANGE_HASHES = GATHERED_HASHES = 1 << 19
 # Bytes of text that a word takes at least, on average; only the number of ranges depends on it.
 BYTES_PER_WORD = 6
-# Comparing all texts of different components waits until it takes at most so many pairs for each
-# prefix shingle; how many links are found doesn't depend on it.
-PAIRS_PER_POSTING = 2
+# Comparing all texts of different components waits until it takes at most this many pairs for each
+# prefix shingle, as estimated from one text in so many; how many links are found doesn't depend on it.
+PAIRS_PER_POSTING = 0.25
+ESTIMATED_FROM = 64
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -203,6 +204,10 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         return rows.withColumnsRenamed({"id": name, "size": f"{name}_size", "left": f"{name}_left",
                                         "component": f"{name}_component"})
 
+    def compared(others: DataFrame, all_texts: DataFrame) -> DataFrame:
+        return (others.join(named(all_texts.drop("largest"), "b"), "shingle")
+                .where((F.col("a_component") != F.col("b_component")) & possible))
+
     leaders = postings.groupBy("shingle").agg(F.min(F.struct("id", "size", "left")).alias("lead"))
     pairs = (named(postings, "b").join(leaders.select("shingle", F.col("lead.id").alias("a"),
                                                       F.col("lead.size").alias("a_size"),
@@ -219,11 +224,12 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
                    .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"),
                         F.sum("texts").alias("all"), F.max("texts").alias("most"))
                    .where(F.col("all") > F.col("most"))).checkpoint()
-        to_compare = largest.agg(F.sum((F.col("all") - F.col("most")) * F.col("all"))).first()[0] or 0
-        open_lists = labelled.join(largest.select("shingle", "largest"), "shingle")
+        open_lists = labelled.join(largest.select("shingle", "largest"), "shingle").checkpoint()
         others = named(open_lists.where("component != largest").drop("largest"), "a")
         # Components only grow: a shingle whose texts are all in one has nothing left to compare.
         undecided = open_lists.select(*postings.columns)
+        in_sample = F.pmod(F.xxhash64("a", "shingle"), F.lit(ESTIMATED_FROM)) == 0
+        to_compare = compared(others.where(in_sample), open_lists).count() * ESTIMATED_FROM
         if to_compare <= PAIRS_PER_POSTING * texts or turn >= 2 and not found:
             break
         # Too many to compare yet: each of the others tries a text of the largest component per
@@ -239,8 +245,7 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         more = _verified(tried, nodes, percent).checkpoint()
         found = more.count()
         components = _joined(components, more)
-    rest = (others.join(named(open_lists.drop("largest"), "b"), "shingle")
-            .where((F.col("a_component") != F.col("b_component")) & possible)
+    rest = (compared(others, open_lists)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return _joined(components, _verified(rest, nodes, percent).checkpoint())
 
