@@ -50,6 +50,10 @@ def day_start(ts: Column | str) -> Column:
     return F.to_date(_col(ts)).cast("timestamp_ntz")
 
 
+def hour_start(ts: Column | str) -> Column:
+    return day_start(ts) + F.hour(_col(ts)) * F.expr("INTERVAL 1 HOUR")
+
+
 def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month").cast("timestamp_ntz")
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import (
-    addresses, catalog_reports, cleaning, cohorts, delays, history, integrity, items, mart, monitoring,
-    payments, quality, reviews, rfm, sales, staging)
+    addresses, catalog_reports, cleaning, cohorts, delays, delivery_times, history, integrity, items, mart,
+    monitoring, payments, quality, reviews, rfm, sales, staging, workload)
 from ordermart.session import checkpoint_dir, prepare
 from ordermart.sources import raw
 from ordermart.sources.catalog import publish_tables, read_published
@@ -346,6 +346,11 @@ def slowest_queries(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
     return monitoring.slowest_queries(raw.query_log(prepare(spark), folder), as_of, k)
 
 
+def query_load_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The most warehouse queries running at once in each hour, to plan capacity."""
+    return workload.query_load_by_hour(raw.query_log(prepare(spark), folder))
+
+
 def product_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Products, mean weight and photos per normalized category."""
     return catalog_reports.product_catalog_summary(raw.raw_products(prepare(spark), folder))
@@ -382,6 +387,11 @@ def orders_with_address(spark: SparkSession, folder: str) -> DataFrame:
     return addresses.orders_with_address(clean_orders(spark, folder), raw.raw_customers(spark, folder))
 
 
+def delivery_time_curve(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Share of each state's orders still undelivered after each number of days."""
+    return delivery_times.delivery_time_curve(orders_with_address(spark, folder), as_of)
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered item sales by product category, customer state and month, with every subtotal."""
     return items.sales_cube(raw.raw_order_items(prepare(spark), folder), orders_with_address(spark, folder),
@@ -457,6 +467,9 @@ def reference_sql() -> dict[str, str]:
             clean=cleaning.CLEAN_ORDERS_SQL),
         "sales_by_seller": items.SALES_BY_SELLER_SQL.format(clean=cleaning.CLEAN_ORDERS_SQL),
         "orders_with_address": addressed,
+        "delivery_time_curve": delivery_times.DELIVERY_TIME_CURVE_SQL.format(
+            addressed=addressed, as_of=REPORT_AS_OF),
+        "query_load_by_hour": workload.QUERY_LOAD_BY_HOUR_SQL,
         "sales_cube": items.SALES_CUBE_SQL.format(addressed=addressed),
         "products_bought_together": items.PRODUCTS_BOUGHT_TOGETHER_SQL,
         "customer_cohorts": cohorts.CUSTOMER_COHORTS_SQL.format(**ctx),
