@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import (
     addresses, catalog_reports, cleaning, cohorts, delays, delivery_times, history, integrity, items, mart,
-    monitoring, payments, quality, reviews, rfm, sales, staging, workload)
+    monitoring, payments, quality, reviews, rfm, sales, sellers, staging, workload)
 from ordermart.session import checkpoint_dir, prepare
 from ordermart.sources import raw
 from ordermart.sources.catalog import publish_tables, read_published
@@ -382,6 +382,12 @@ def sales_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     return items.sales_by_seller(raw.raw_order_items(spark, folder), clean_orders(spark, folder))
 
 
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellations, late deliveries and review scores per seller, to find those who need attention."""
+    return sellers.seller_scorecard(raw.raw_order_items(spark, folder), clean_orders(spark, folder),
+                                    raw.raw_reviews(spark, folder))
+
+
 def orders_with_address(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders with the address that their customer had at the time of purchase."""
     return addresses.orders_with_address(clean_orders(spark, folder), raw.raw_customers(spark, folder))
@@ -466,6 +472,7 @@ def reference_sql() -> dict[str, str]:
         "sales_by_product_category": items.SALES_BY_PRODUCT_CATEGORY_SQL.format(
             clean=cleaning.CLEAN_ORDERS_SQL),
         "sales_by_seller": items.SALES_BY_SELLER_SQL.format(clean=cleaning.CLEAN_ORDERS_SQL),
+        "seller_scorecard": sellers.SELLER_SCORECARD_SQL.format(**ctx),
         "orders_with_address": addressed,
         "delivery_time_curve": delivery_times.DELIVERY_TIME_CURVE_SQL.format(
             addressed=addressed, as_of=REPORT_AS_OF),
