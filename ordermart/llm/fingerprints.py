@@ -1,11 +1,12 @@
-"""Document fingerprints from syncmers, with built-in Spark functions only.
-
-A window of ``WINDOW`` UTF-8 bytes, white space left out, is an anchor if
-none of its bytes ranks before the first, by ``_RANKS``.  That depends on the
-window alone, so a passage has the same anchors wherever it occurs, in any
-script, and an edit changes only those that touch it.  The first and the last
-window are anchors too, so a short text that keeps either end keeps an anchor.
-The fingerprint lists the anchors' hashes in text order.
+"""Document fingerprints from closed syncmers, with built-in Spark functions only.
+
+A window of ``WINDOW`` words is an anchor if its smallest run of ``INNER``
+words, by hash, stands first or last in it.  That depends on the window alone,
+so a passage has the same anchors wherever it occurs, and an edit changes only
+those that touch it.  The first and the last word of a text are anchors too,
+and in a text of fewer than ``SHORT`` words every word is, so that an edited
+copy keeps an anchor wherever it keeps one of them.  The fingerprint lists the
+anchors' hashes in text order.
 """
 
 from __future__ import annotations
@@ -15,48 +16,42 @@ from pyspark.sql import functions as F
 
 from ordermart.session import shuffle_partitions
 
-WINDOW = 12
-# Bytes rank by their value modulo 8, in this order; the other four remainders share the last rank.
-# The first ranks hold few of the common English letters, so anchors don't crowd.
-_RANKS = (2, 6, 7, 3)
-_WHITE_SPACE = " \n\r\t\v\f"
+WINDOW = 8
+INNER = 2
+SHORT = 2 * WINDOW
+# A word is a run of characters of a script that puts spaces between words, its punctuation included,
+# or one character of any other script.  Longer runs are cut, so text without spaces has words too.
+WORD = r"[\x21-\x{8FF}]{1,32}|[^\x00-\x20]"
 
 
-def _anchor_pattern() -> str:
-    """A pattern that captures each anchor but the last, for bytes read as Latin-1."""
-    def any_of(remainders: set[int]) -> str:
-        return "[" + "".join(rf"\x{b:02x}" for b in range(256) if b % 8 in remainders) + "]"
-
-    left, ways = set(range(8)), []
-    for rank in (*({r} for r in _RANKS), left - set(_RANKS)):
-        ways.append(f"{any_of(rank)}{any_of(left)}{{{WINDOW - 1}}}")
-        left = left - rank
-    return rf"(?s)(?=({'|'.join(ways)}|\A.{{{WINDOW}}}).)."
-
+def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add column ``name``: the anchor hashes of a text in order, each below 2^32.
 
-_ANCHOR = _anchor_pattern()
+    A missing text, and one of white space alone, has none.
+    """
+    words, inner = F.col("__words"), F.col("__inner")
+    edge = WINDOW - INNER
+    docs = docs.withColumn("__words", F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)))
+    docs = docs.withColumn("__inner", F.transform(
+        words, lambda word, i: F.xxhash64(word, *[F.get(words, i + n) for n in range(1, INNER)])))
 
+    def closed(i: Column) -> Column:
+        return F.least(F.get(inner, i), F.get(inner, i + edge)) == F.array_min(F.slice(inner, i + 1, edge + 1))
 
-def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add column ``name``: the anchor hashes of a text in order.
+    def hashed(run: Column) -> Column:
+        return F.xxhash64(run).bitwiseAND(F.lit(0xFFFFFFFF))
 
-    A text of fewer than ``WINDOW`` bytes is one anchor; one of white space alone has none.
-    """
-    data = "__bytes"
-    dense = F.coalesce(text, F.lit(""))
-    for space in _WHITE_SPACE:
-        dense = F.replace(dense, F.lit(space), F.lit(""))
-    docs = docs.withColumn(data, F.decode(dense.cast("binary"), "ISO-8859-1"))
-    windows = F.array_append(F.regexp_extract_all(data, F.lit(_ANCHOR), F.lit(1)), F.right(data, F.lit(WINDOW)))
-    anchors = F.transform(windows, lambda w: F.hash(w))
-    return docs.withColumn(name, F.when(F.col(data) != "", anchors)
-                           .otherwise(F.array().cast("array<int>"))).drop(data)
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - WINDOW), closed)
+    anchors = F.concat(F.array(hashed(F.get(words, F.lit(0)))),
+                       F.transform(places, lambda i: hashed(F.slice(words, i + 1, WINDOW))),
+                       F.array(hashed(F.get(words, F.size(words) - 1))))
+    return docs.withColumn(name, F.when(F.size(words) < SHORT, F.transform(words, hashed))
+                           .otherwise(anchors)).drop("__words", "__inner")
 
 
 def fingerprint(anchors: Column) -> Column:
     """Anchors as text: eight hex digits each."""
-    unsigned = F.transform(anchors, lambda a: a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
-    return F.lower(F.array_join(F.transform(unsigned, lambda a: F.lpad(F.hex(a), 8, "0")), ""))
+    return F.lower(F.array_join(F.transform(anchors, lambda a: F.lpad(F.hex(a), 8, "0")), ""))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -81,7 +76,7 @@ def with_next_document(docs: DataFrame, columns: list[str], id_col: str = "doc_i
     shares = [i / ranges for i in range(ranges)]
     cuts = sorted(set(docs.agg(F.percentile_approx(id_col, shares, 100 * ranges)).first()[0] or []))
     below = F.filter(F.array(*map(F.lit, cuts)).cast("array<long>"), lambda cut: cut <= F.col(id_col))
-    place = F.when(F.col(id_col).isNull(), -1).otherwise(F.size(below))
+    place = F.when(F.col(id_col).isNull(), 0).otherwise(F.greatest(F.size(below), F.lit(1)))
     starts = docs.groupBy(place.alias("range")).agg(F.min(id_col).alias("first")).orderBy("range").collect()
     placed = [(r["range"], starts[i - 1]["range"], r["first"]) for i, r in enumerate(starts)]
     lookup = F.broadcast(spark.createDataFrame(placed, "__range int, __before int, __first long"))
@@ -92,7 +87,7 @@ def with_next_document(docs: DataFrame, columns: list[str], id_col: str = "doc_i
              .withColumn("__place", F.explode(F.when(opens, F.array(own, guest)).otherwise(F.array(own))))
              .select(*docs.columns, F.col("__place.range").alias("__range"),
                      F.col("__place.guest").alias("__guest"))
-             .repartition(ranges, "__range"))
+             .repartitionById(ranges + 1, "__range"))
     order = Window.partitionBy("__range").orderBy("__guest", id_col)
     dealt = prepare(dealt)
     return (dealt.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -240,6 +241,30 @@ def test_one_edit_leaves_anchors(spark):
     assert 0 < likeness[0] < 1 and 0.9 < likeness[1] < 1
 
 
+def test_anchors_are_closed_syncmers(spark):
+    def hashed(words):
+        seed = 42
+        for word in words:
+            seed = xxhash.xxh64_intdigest(word.encode(), seed)
+        return seed
+
+    def signed(number):
+        return number - 2**64 if number >= 2**63 else number
+
+    texts = [" ".join(_draw.choice(_WORDS) for _ in range(n)) for n in (0, 1, 7, 15, 16, 17, 500)] + [None, " ", "z" * 900]
+    rows = fingerprints.with_anchors(spark.createDataFrame(list(enumerate(texts)), "id int, text string"),
+                                     F.col("text"), "anchors").collect()
+    for row in rows:
+        words = [w[i:i + 32] for w in (row.text or "").split() for i in range(0, len(w), 32)]
+        runs = [[w] for w in words]
+        if len(words) >= 16:
+            windows = [words[i:i + 8] for i in range(len(words) - 7)]
+            ranks = [[signed(hashed(w[j:j + 2])) for j in range(7)] for w in windows]
+            runs = [words[:1], *(w for w, r in zip(windows, ranks) if min(r) in (r[0], r[-1])), words[-1:]]
+        assert row.anchors == [hashed(run) % 2**32 for run in runs]
+    assert 8 * len(rows[6].anchors) < 0.6 * len(texts[6])
+
+
 def test_clustered_ids_are_dealt_evenly(spark):
     ids = [*range(800), 2**62]
     docs = spark.createDataFrame([(i,) for i in ids], "doc_id long")
