@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import (
-    addresses, catalog_reports, cleaning, cohorts, delays, delivery_times, history, integrity, items, mart,
-    monitoring, payments, quality, reviews, rfm, sales, sellers, staging, workload)
+    addresses, catalog_reports, cleaning, cohorts, delays, delivery_times, dependencies, history, integrity,
+    items, mart, monitoring, payments, quality, reviews, rfm, sales, sellers, staging, workload)
 from ordermart.session import checkpoint_dir, prepare
 from ordermart.sources import raw
 from ordermart.sources.catalog import publish_tables, read_published
@@ -298,6 +298,14 @@ def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
         cleaning.clean_orders(raw.raw_orders(spark, folder)))
 
 
+def customer_data_rules(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Which customer columns determine others; rows breaking these rules go to ``customer_rule_breaks``."""
+    customers = clean_customers(spark, folder)
+    rules = dependencies.find_rules(customers)
+    _stored(spark, tables, "customer_rule_breaks", dependencies.breaking_rows(customers, rules))
+    return rules
+
+
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated rows per raw table."""
     return integrity.duplicate_raw_rows(_raw_tables(prepare(spark), folder))
@@ -458,6 +466,7 @@ def reference_sql() -> dict[str, str]:
         "orphan_reviews": integrity.ORPHAN_REVIEWS_SQL.format(**ctx),
         "orphan_orders": integrity.ORPHAN_ORDERS_SQL.format(**ctx),
         "duplicate_customer_ids": integrity.DUPLICATE_CUSTOMER_IDS_SQL.format(**ctx),
+        "customer_data_rules": dependencies.CUSTOMER_DATA_RULES_SQL.format(**ctx),
         "duplicate_raw_rows": integrity.DUPLICATE_RAW_ROWS_SQL,
         "payment_reconciliation": integrity.PAYMENT_RECONCILIATION_SQL.format(**ctx),
         "order_value_tiers": integrity.ORDER_VALUE_TIERS_SQL.format(**ctx),
