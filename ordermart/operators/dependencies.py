@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 Rule = tuple[tuple[str, ...], str]
 MIN_SHARE = 0.9
 CUSTOMER_COLUMNS = ("customer_city", "customer_id", "customer_state", "customer_unique_id", "customer_zip_code")
-_RULE = ("determinant", "dependent")
-_KEY = (*_RULE, "key", "key2")
+_KEY = ("rule", "key", "key2")
 
 
 def _cases(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Each row once per rule that it has all values for."""
-    cases = [F.struct(F.lit("+".join(by)).alias("determinant"), F.lit(of).alias("dependent"), F.col(by[0]).alias("key"),
+    """Each row once per rule that it has all values for, with the rule's place in the list."""
+    cases = [F.struct(F.lit(i).alias("rule"), F.col(by[0]).alias("key"),
                       (F.col(by[1]) if len(by) > 1 else F.lit("-")).alias("key2"), F.col(of).alias("value"))
-             for by, of in rules]
+             for i, (by, of) in enumerate(rules)]
     return rows.select("*", F.inline(F.array(*cases))).filter("key <> '' AND key2 <> '' AND value <> ''")
 
 
@@ -32,9 +31,9 @@ def _holding(rows: DataFrame, rules: list[Rule], min_share: float) -> list[tuple
     if not rules:
         return []
     keys = _values(rows, rules).groupBy(*_KEY).agg(F.sum("rows").alias("rows"), F.max("rows").alias("keeping"))
-    found = keys.groupBy(*_RULE).agg(F.sum("rows").alias("rows"), F.sum("keeping").alias("keeping"))
+    found = keys.groupBy("rule").agg(F.sum("rows").alias("rows"), F.sum("keeping").alias("keeping"))
     # At most one row per rule.
-    return [(r.determinant, r.dependent, r.rows, r.rows - r.keeping, r.keeping / r.rows)
+    return [("+".join(rules[r.rule][0]), rules[r.rule][1], r.rows, r.rows - r.keeping, r.keeping / r.rows)
             for r in found.collect() if r.keeping / r.rows >= min_share]
 
 
@@ -60,18 +59,24 @@ def breaking_rows(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     Among equally frequent values the greatest is expected.
     """
-    found = [(tuple(r.determinant.split("+")), r.dependent) for r in rules.select(*_RULE).collect()]
+    found = [(tuple(r.determinant.split("+")), r.dependent)
+             for r in rules.filter("breaking_rows > 0").select("determinant", "dependent").collect()]
     if not found:
-        return rows.limit(0).select(*[F.lit("").alias(c) for c in (*_RULE, "expected")], "*")
+        return rows.limit(0).select(*[F.lit("").alias(c) for c in ("determinant", "dependent", "expected")], "*")
     values = _values(rows, found)
     expected = values.groupBy(*_KEY).agg(F.max(F.struct("rows", "value")).alias("top"))
     broken = values.join(expected, list(_KEY)).filter("value <> top.value").select(
         *_KEY, "value", F.col("top.value").alias("expected"))
-    return _cases(rows, found).join(broken, [*_KEY, "value"]).select(*_RULE, "expected", *rows.columns)
+    names = F.array(*[F.struct(F.lit("+".join(by)).alias("determinant"), F.lit(of).alias("dependent"))
+                      for by, of in found])
+    return _cases(rows, found).join(broken, [*_KEY, "value"]).select(
+        F.get(names, F.col("rule")).alias("_rule"), "expected", *rows.columns).select(
+        "_rule.*", "expected", *rows.columns)
 
 
 # Reference SQL (DuckDB): every rule measured by itself; {clean_customers} is the cleaned customers' query.
-_MEASURED = """SELECT '{name}' AS determinant, '{of}' AS dependent, sum(n) AS checked_rows, sum(n) - sum(m) AS breaking_rows
+_MEASURED = """SELECT '{name}' AS determinant, '{of}' AS dependent, sum(n) AS checked_rows,
+       sum(n) - sum(m) AS breaking_rows
 FROM (SELECT sum(n) AS n, max(n) AS m FROM (
   SELECT {by}, {of}, count(*) AS n FROM c WHERE {present} GROUP BY ALL) GROUP BY {by})"""
 
