@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import money, money_out
 from ordermart.functions.segments import segment_of, segment_priority
 from ordermart.functions.times import ts_literal
-from ordermart.operators.rfm import GRAIN, rfm_scores, rfm_segments, rfm_values
+from ordermart.operators.ranking import numbered_in_order
+from ordermart.operators.rfm import (
+    GRAIN, rfm_population, rfm_scores, rfm_segments, rfm_values, scores_in_order, tie_breakers)
 from ordermart.operators.sales import state_sales_this_month
 
 MART_COLUMNS = (
@@ -96,22 +98,46 @@ def duplicate_person_rows(mart: DataFrame) -> DataFrame:
     ).filter(F.col("mart_rows") > 1)
 
 
-def snapshot_rows(staged: DataFrame, as_of_dates: Sequence[str]) -> DataFrame:
-    """Staged rows repeated once per snapshot whose ``as_of`` is at or after the purchase.
+def purchase_periods(staged: DataFrame, as_of_dates: Sequence[str]) -> DataFrame:
+    """One row per person, state and city with ``periods``: what was bought up to each date since the one before.
 
-    Each snapshot sees only the history known at its date.  The snapshot
-    list is a small literal array; rows fan out to at most that many copies.
+    A period has its number, the orders not seen in an earlier one, their
+    exact value and the last purchase time.  Purchases after the last date are left out.
     """
-    dates = F.array(*[ts_literal(d) for d in as_of_dates])
-    return (staged.filter(F.col("order_purchase_timestamp").isNotNull())
-            .withColumn("as_of", F.explode(dates))
-            .filter(F.col("order_purchase_timestamp") <= F.col("as_of")))
+    time = F.col("order_purchase_timestamp")
+    number = sum([F.when(time > ts_literal(d), 1).otherwise(0) for d in as_of_dates], F.lit(0))
+    bought = rfm_population(staged).select(
+        *GRAIN, "order_id", number.alias("period"), money("order_value").alias("value"), time.alias("time")
+    ).filter(F.col("period") < len(as_of_dates))
+    # An order with several rows counts from its first period on.
+    rows_of_order = Window.partitionBy("order_id", *GRAIN).orderBy("period")
+    per_period = (bought.withColumn("new", F.when(F.row_number().over(rows_of_order) == 1, 1).otherwise(0))
+                  .groupBy(*GRAIN, "period")
+                  .agg(F.sum("new").alias("orders"), F.sum("value").alias("value"), F.max("time").alias("last")))
+    return per_period.repartitionByRange(*tie_breakers()).groupBy(*GRAIN).agg(
+        F.collect_list(F.struct("period", "orders", "value", "last")).alias("periods"))
 
 
 def segments_by_snapshot(staged: DataFrame, as_of_dates: Sequence[str]) -> DataFrame:
-    """rfm_segments for several as-of dates at once, quintiles within each snapshot."""
-    values = rfm_values(snapshot_rows(staged, as_of_dates), F.col("as_of"), group_by=["as_of"])
-    return rfm_segments(rfm_scores(values, group_by=["as_of"]))
+    """Recency, frequency, spend, scores and segment at several dates, quintiles within each.
+
+    Each snapshot sees only the history known at its date.  Customers are
+    stored once, with what they bought between the dates, and fan out to
+    the dates only where they are read.
+    """
+    dates = sorted(as_of_dates)
+    stored = numbered_in_order(purchase_periods(staged, dates), tie_breakers())
+    snapshots = F.array(*[F.struct(F.lit(i).alias("number"), ts_literal(d).alias("as_of"))
+                          for i, d in enumerate(dates)])
+    known = stored.select("*", F.inline(snapshots)).withColumn(
+        "known", F.expr("filter(periods, p -> p.period <= number)")).filter(F.size("known") > 0)
+    values = known.select(
+        "as_of", *GRAIN, "_position",
+        F.datediff(F.to_date("as_of"), F.to_date(F.array_max("known.last"))).cast("bigint").alias("recency_days"),
+        F.expr("aggregate(known.orders, 0L, (a, b) -> a + b)").alias("frequency_orders"),
+        money_out(F.expr("aggregate(known.value, CAST(0 AS DECIMAL(28, 2)), "
+                         "(a, b) -> CAST(a + b AS DECIMAL(28, 2)))")).alias("monetary_total"))
+    return rfm_segments(scores_in_order(values, ["as_of"])).drop("_position")
 
 
 def segment_migration(staged: DataFrame, from_as_of: str, to_as_of: str) -> DataFrame:

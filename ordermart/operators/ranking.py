@@ -9,16 +9,21 @@ could otherwise disagree.  Per-partition row counts (one small row per
 partition and group) give each partition's offset, from which every row's
 global rank and bucket follow.  Buckets match SQL ``ntile``: the first
 ``n mod tiles`` buckets hold one extra row.
+
+To rank the same rows by several measures, sorting them anew for each moves
+them too often.  :func:`numbered_in_order` sorts them once by the tie-breakers,
+and :func:`exact_ntiles` finds the few rows at which buckets begin by counting
+rows in ever narrower ranges; only those counts are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import checkpoint_dir
+from ordermart.session import checkpoint_dir, work_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -80,3 +85,73 @@ def exact_ntile(df: DataFrame, tiles: int, order_by: Sequence[Column],
     rank0 = F.col("_offset") + F.col("_pos") - F.col("_first")
     return joined.withColumn(output, ntile_of_rank(rank0, F.col("_n"), tiles)).drop(
         "_row_id", "_part", "_pos", "_first", "_offset", "_n")
+
+
+def numbered_in_order(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """The rows, stored once, with ``_position``: a number that rises in the given order."""
+    path = work_dir(df.sparkSession, "numbered")
+    (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+     .withColumn("_position", F.monotonically_increasing_id()).write.parquet(path))
+    return df.sparkSession.read.parquet(path)
+
+
+def _known(measure: str) -> Column:
+    """The measure as a number; a missing one ranks last."""
+    return F.coalesce(F.col(measure).cast("double"), F.lit(float("inf")))
+
+
+def _magnitude(value: Column) -> Column:
+    """A whole number that never falls as the value rises, a few thousand different ones at most."""
+    return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * 128)
+
+
+def _bucket_starts(df: DataFrame, tiles: int, measures: Sequence[str], group_by: Sequence[str]) -> DataFrame:
+    """The value and position of the first row of each bucket but the first, per group and measure."""
+    values = [F.struct(F.lit(i).alias("_measure"), _known(m).alias("_value")) for i, m in enumerate(measures)]
+    rows = df.select(*group_by, "_position", F.inline(F.array(*values)))
+    position = F.col("_position")
+    ranges = {"_magnitude": _magnitude(F.col("_value")), "_value": F.col("_value"),
+              "_part": F.shiftright(position, _POS_BITS), "_block": F.shiftright(position, 10), "_position": position}
+    rows = rows.select(*group_by, "_measure", *[column.alias(name) for name, column in ranges.items()])
+    known, starts = [*group_by, "_measure"], None
+    for name in ranges:
+        inside = rows if starts is None else rows.join(F.broadcast(starts), known)
+        target = [*known, *(["_tile", "_rank"] if starts is not None else [])]
+        whole = Window.partitionBy(*target)
+        counts = inside.groupBy(*target, name).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+            "_before", F.sum("_rows").over(whole.orderBy(name)) - F.col("_rows"))
+        if starts is None:
+            n = F.sum("_rows").over(whole)
+            full = F.col("_tile") - 1
+            counts = (counts.withColumn("_n", n).withColumn("_tile", F.explode(F.sequence(F.lit(2), F.lit(tiles))))
+                      .withColumn("_rank", full * _floor_div(F.col("_n"), F.lit(tiles))
+                                  + F.least(full, F.pmod("_n", F.lit(tiles)))))
+        known = [*known, name]
+        found = counts.where("_before <= _rank AND _rank < _before + _rows").select(
+            *known, "_tile", (F.col("_rank") - F.col("_before")).alias("_rank"))
+        # At most one row per group, measure and bucket.
+        starts = df.sparkSession.createDataFrame(found.collect(), found.schema)
+    return starts
+
+
+def exact_ntiles(df: DataFrame, tiles: int, outputs: Mapping[str, str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Add for each numeric measure in ``outputs`` its ntile, as the column named there.
+
+    Equal measures rank by ``_position`` (see :func:`numbered_in_order`), which
+    must differ within a group.  ``group_by`` columns must not be NULL and have
+    few different values.
+    """
+    starts = _bucket_starts(df, tiles, list(outputs), group_by)
+    start = F.struct("_value", F.col("_position").alias("_at"))
+
+    def bucket(measure: str, starts: str) -> Column:
+        own = F.struct(_known(measure).alias("_value"), F.col("_position").alias("_at"))
+        begun = F.filter(starts, lambda start: start <= own)
+        return (1 + F.coalesce(F.size(begun), F.lit(0))).cast("bigint")
+
+    per_group = starts.groupBy(F.lit(0).alias("_all"), *group_by).agg(*[
+        F.collect_list(F.when(F.col("_measure") == i, start)).alias(f"_starts{i}") for i in range(len(outputs))])
+    ranked = df.withColumn("_all", F.lit(0)).join(F.broadcast(per_group), ["_all", *group_by], "left")
+    for i, (measure, output) in enumerate(outputs.items()):
+        ranked = ranked.withColumn(output, bucket(measure, f"_starts{i}"))
+    return ranked.drop("_all", *[f"_starts{i}" for i in range(len(outputs))])

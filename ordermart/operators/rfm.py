@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import money, money_out, percent_half_up
 from ordermart.functions.segments import segment_of
 from ordermart.functions.times import ts_literal
-from ordermart.operators.ranking import exact_ntile
+from ordermart.operators.ranking import exact_ntiles, numbered_in_order
 
 GRAIN = ("customer_unique_id", "customer_state", "customer_city")
 
@@ -63,7 +62,7 @@ def rfm_values(staged: DataFrame, as_of, group_by: Sequence[str] = ()) -> DataFr
     )
 
 
-def _tie_breakers() -> list[Column]:
+def tie_breakers() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in GRAIN]
 
 
@@ -74,30 +73,19 @@ def rfm_scores(values: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     equal customers can get different scores; recency scores 6 minus its
     ascending quintile so the most recent get 5.
 
-    The values are pinned once with a row id; each measure is then ranked
-    on a narrow projection (row id, groups, measure, tie-breakers), the
-    three rankings run as concurrent Spark jobs, and their scores are joined
-    back by row id.
+    The values are sorted and stored once; see :mod:`ordermart.operators.ranking`.
     """
-    pinned = values.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-
-    def rank(measure: str, output: str) -> DataFrame:
-        narrow = pinned.select("_rid", *group_by, measure, *GRAIN)
-        order = [F.col(measure).asc_nulls_last(), *_tie_breakers()]
-        return exact_ntile(narrow, 5, order, output, group_by).select("_rid", output)
-
-    measures = (("recency_days", "_r"), ("frequency_orders", "frequency_score"),
-                ("monetary_total", "monetary_score"))
-    with ThreadPoolExecutor(max_workers=len(measures)) as pool:
-        ranked = list(pool.map(lambda m: rank(*m), measures))
-    scored = pinned
-    for scores in ranked:
-        scored = scored.join(scores, "_rid")
-    scored = scored.withColumn("recency_score", (6 - F.col("_r")).cast("bigint"))
-    scored = scored.withColumn(
+    return scores_in_order(numbered_in_order(values, tie_breakers()), group_by).select(
+        *group_by, *RFM_VALUE_COLUMNS, *SCORE_COLUMNS)
+
+
+def scores_in_order(values: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add the scores to values that are numbered in the order of the tie-breakers."""
+    scored = exact_ntiles(values, 5, {"recency_days": "_r", "frequency_orders": "frequency_score",
+                                      "monetary_total": "monetary_score"}, group_by)
+    return scored.withColumn("recency_score", (6 - F.col("_r")).cast("bigint")).withColumn(
         "rfm_total_score",
-        F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score"))
-    return scored.select(*group_by, *RFM_VALUE_COLUMNS, *SCORE_COLUMNS)
+        F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).drop("_r")
 
 
 def rfm_segments(scored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.ranking import exact_ntile
+from ordermart.operators.ranking import exact_ntile, exact_ntiles, numbered_in_order
 
 
 @pytest.mark.parametrize("n,parts", [(1, 3), (3, 2), (5, 4), (7, 3), (11, 5), (24, 4), (1003, 7)])
@@ -43,3 +43,18 @@ def test_plan_has_no_single_partition_window(spark):
         .executedPlan().toString()
     assert "SinglePartition" not in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("n", [0, 1, 4, 7, 1003])
+def test_several_measures_rank_as_builtin_ntile(spark, n):
+    rng = random.Random(n)
+    rows = [(i, rng.choice("xy"), rng.randint(-3, 3), rng.choice([None, 0.01, 0.02, 7.5, 1e9]), rng.choice(["a", "b", None]))
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, g string, m int, v double, t string")
+    ties = [F.col("t").asc_nulls_last(), F.col("id").desc()]
+    got = exact_ntiles(numbered_in_order(df, ties), 5, {"m": "q", "v": "p"}, ["g"]).select("id", "q", "p")
+
+    def builtin(measure):
+        return F.ntile(5).over(Window.partitionBy("g").orderBy(F.col(measure).asc_nulls_last(), *ties))
+    want = df.select("id", builtin("m").alias("q"), builtin("v").alias("p"))
+    assert sorted(got.collect()) == sorted(want.collect())
