@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -21,16 +22,48 @@ def _cases(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*cases))).filter("key <> '' AND key2 <> '' AND value <> ''")
 
 
+def _counted(rows: DataFrame, rules: list[Rule]) -> list[tuple[DataFrame, list[str]]]:
+    """Rows per rule, determining and determined value, and the columns that name a determining value.
+
+    Rules are counted together where they share their column with the most
+    values, and apart if it is the determined one.  Rows dealt out by that
+    column hold all rows of its values, so a row moves once for all these rules.
+    """
+    sizes = rows.agg(F.count(F.lit(1)).alias("_all"),
+                     *[F.approx_count_distinct(c).alias(c) for c in rows.columns]).first()
+    together = {}
+    for i, (by, of) in enumerate(rules):
+        together.setdefault(max((*by, of), key=lambda c: (sizes[c], c)), []).append(i)
+    parts = []
+    for shared, numbers in together.items():
+        columns = sorted({c for i in numbers for c in (*rules[i][0], rules[i][1])})
+        present = rows.filter(F.col(shared) != "").select(*columns)
+        if 2 * sizes[shared] < sizes["_all"]:
+            # Many rows are equal: combine them before they move.
+            present = present.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+        else:
+            present = present.withColumn("rows", F.lit(1).cast("bigint"))
+        dealt = present.repartition(shared)
+        for determining in (True, False):
+            own = [i for i in numbers if (shared in rules[i][0]) == determining]
+            if own:
+                values = _cases(dealt, [rules[i] for i in own]).withColumn(
+                    "rule", F.get(F.array(*[F.lit(i) for i in own]), F.col("rule"))).groupBy(
+                    F.col(shared).alias("_shared"), *_KEY, "value").agg(F.sum("rows").alias("rows"))
+                parts.append((values, ["_shared", *_KEY] if determining else list(_KEY)))
+    return parts
+
+
 def _values(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Rows per rule, determining and determined value."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("rows"))
-    return _cases(distinct, rules).groupBy(*_KEY, "value").agg(F.sum("rows").alias("rows"))
+    return reduce(DataFrame.unionAll, [values.drop("_shared") for values, _ in _counted(rows, rules)])
 
 
 def _holding(rows: DataFrame, rules: list[Rule], min_share: float) -> list[tuple]:
     if not rules:
         return []
-    keys = _values(rows, rules).groupBy(*_KEY).agg(F.sum("rows").alias("rows"), F.max("rows").alias("keeping"))
+    keys = reduce(DataFrame.unionAll, [
+        values.groupBy(*key).agg(F.sum("rows").alias("rows"), F.max("rows").alias("keeping"))
+        .select("rule", "rows", "keeping") for values, key in _counted(rows, rules)])
     found = keys.groupBy("rule").agg(F.sum("rows").alias("rows"), F.sum("keeping").alias("keeping"))
     # At most one row per rule.
     return [("+".join(rules[r.rule][0]), rules[r.rule][1], r.rows, r.rows - r.keeping, r.keeping / r.rows)

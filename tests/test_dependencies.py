@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordermart.operators.dependencies import breaking_rows, find_rules
+from ordermart.operators.dependencies import _values, breaking_rows, find_rules
 
 
 def test_rules_and_their_breaks(spark):
@@ -18,3 +18,12 @@ def test_rules_and_their_breaks(spark):
     exact = {(r.determinant, r.dependent) for r in find_rules(rows.drop("city"), 1.0).collect()}
     assert exact == {("street+zip", "house"), ("house+zip", "street"), ("house+street", "zip")}
     assert find_rules(rows.limit(0)).count() == breaking_rows(rows, find_rules(rows.limit(0))).count() == 0
+
+
+def test_rows_are_not_moved_once_per_rule(spark):
+    rows = spark.createDataFrame([("1", "a", "x"), ("2", "a", "x"), ("3", "b", "x"), ("3", "c", "x")],
+                                 "id string, city string, state string")
+    values = _values(rows, [(("id",), "city"), (("city",), "id"), (("id", "city"), "state")])
+    assert sorted(map(tuple, values.where("rule = 0").collect())) == [
+        (0, "1", "-", "a", 1), (0, "2", "-", "a", 1), (0, "3", "-", "b", 1), (0, "3", "-", "c", 1)]
+    assert "hashpartitioning(rule" not in values._jdf.queryExecution().executedPlan().toString()
