@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import money, money_out
@@ -84,10 +84,14 @@ def sales_cube(raw_order_items: DataFrame, addressed_orders: DataFrame, raw_prod
     def total(column: str) -> Column:
         return money_out(F.coalesce(F.sum(column), F.lit(0)))
 
+    # An order has one state and month, so only its categories could count it twice.
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_category")) == 1
+    sold = sold.withColumn("first", F.when(first, 1).otherwise(0))
+    orders_sold = F.when(F.grouping("product_category") == 1, F.sum("first")).otherwise(F.count(F.lit(1)))
     dimensions = {"product_category": "all_categories", "customer_state": "all_states", "order_month": "all_months"}
     return sold.cube(*dimensions).agg(
         *((F.grouping(c) == 1).alias(flag) for c, flag in dimensions.items()),
-        F.count_distinct("order_id").alias("orders"), F.sum("items").alias("items"),
+        orders_sold.alias("orders"), F.sum("items").alias("items"),
         total("price").alias("revenue"), total("freight").alias("freight"))
 
 
