@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.05
 # Largest number of salt buckets given to one key.
 MAX_SALT_BUCKETS = 1024
+# Hashes of up to so many keys, 16 bytes each, may be sent to every task.
+SENT_KEYS = 1 << 22
 
 
 def task_share(spark) -> float:
@@ -75,6 +77,16 @@ def salted_sides(left: DataFrame, right: DataFrame, key: str, salts: dict) -> tu
     return salted_left, salted_right
 
 
+def by_key_hash(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose key has the hash of one in ``keys``, or with 'left_anti' those whose key has none.
+
+    ``keys`` holds just the key's columns, and at most ``SENT_KEYS`` rows.  No row
+    moves, as the hashes go to every task.  Different keys may share a hash.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key_hash.alias("_hash")).distinct()), key_hash == F.col("_hash"), how)
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                    salts: dict | None = None) -> DataFrame:
     """``left.join(right, key, how)`` with hot keys of ``left`` salted.

@@ -21,6 +21,7 @@ from ordermart.functions.money import money, money_out
 from ordermart.functions.tiers import value_tier
 from ordermart.functions.times import days_between, month_start, ts_literal
 from ordermart.operators.cleaning import clean_customers, clean_orders, valid_payments
+from ordermart.operators.joins import SENT_KEYS, by_key_hash
 from ordermart.operators.mart import customer_mart
 from ordermart.operators.rfm import GRAIN, RFM_VALUE_COLUMNS, rfm_scores, rfm_segments, rfm_values
 from ordermart.operators.sales import delivered, sales_by_state_month
@@ -61,15 +62,25 @@ def _joined(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> Dat
 
 
 def _matching(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
-    """Rows whose ``columns`` occur in ``keys``; missing values match each other."""
-    keys = keys.select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct()
+    """Rows whose ``columns`` occur in ``keys``; missing values match each other.
+
+    A batch has few keys beside the stored rows, so rows are first filtered by
+    the keys' hashes where they are read, and only those that pass are moved.
+    """
+    keys = keys.select(*columns).distinct().checkpoint()
+    if keys.count() <= SENT_KEYS:
+        rows = by_key_hash(rows, keys)
+    keys = keys.withColumnsRenamed({c: f"_{c}" for c in columns})
     return rows.join(keys, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], "left_semi")
 
 
 def _current(facts: DataFrame) -> DataFrame:
     """The facts that hold after all versions, each as often as it occurs."""
-    summed = facts.groupBy(*FACTS).agg(F.sum("copies").alias("copies")).filter("copies > 0")
-    blocks = summed.withColumn("_block", F.explode(F.expr(f"sequence(0, (copies - 1) div {BLOCK})")))
+    return _repeated(facts.groupBy(*FACTS).agg(F.sum("copies").alias("copies")).filter("copies > 0"))
+
+
+def _repeated(facts: DataFrame) -> DataFrame:
+    blocks = facts.withColumn("_block", F.explode(F.expr(f"sequence(0, (copies - 1) div {BLOCK})")))
     return blocks.withColumn("_copy", F.explode(F.expr(
         f"sequence(1, least(copies - _block * {BLOCK}, {BLOCK}))"))).select(*FACTS)
 
@@ -117,13 +128,16 @@ def add_batch(spark: SparkSession, root: str, name: str, raw_orders: DataFrame,
     write_version_table(version, "facts", facts.groupBy(*FACTS).agg(F.sum("copies").alias("copies"))
                         .filter("copies <> 0"))
 
-    touched = _read(spark, [version], "facts").select(*GRAIN).distinct()
-    facts = _matching(stored("facts"), touched, *GRAIN) if before else stored("facts")
+    new_facts = _read(spark, [version], "facts")
+    # The first batch's facts are summed already.
+    facts = _current(_matching(stored("facts"), new_facts, *GRAIN)) if before else _repeated(new_facts)
     # Days since the last order depend on the day of reading, so they aren't stored.
-    values = rfm_values(_current(facts), F.current_date()).select(
-        *[F.col(c).alias(f"_{c}") for c in GRAIN], *STORED_VALUES)
-    # Persons left without a counted order keep a row without values, which hides their older ones.
-    values = touched.join(values, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GRAIN], "left")
+    values = rfm_values(facts, F.current_date())
+    if before:
+        # Persons left without a counted order keep a row without values, which hides their older ones.
+        values = new_facts.select(*GRAIN).distinct().join(
+            values.withColumnsRenamed({c: f"_{c}" for c in GRAIN}),
+            [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GRAIN], "left")
     write_version_table(version, "values", values.select(*GRAIN, *STORED_VALUES,
                                                          F.lit(len(before)).alias("number")))
     write_version_table(version, "batch", spark.range(1).select(F.lit(name).alias("name"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.plans.incremental import add_batch, stored_customer_mart
+from ordermart.plans.incremental import _matching, add_batch, stored_customer_mart
 from ordermart.sources import raw
 from ordermart.sources.catalog import committed_versions
 from tests.compare import assert_same_rows
@@ -47,3 +47,19 @@ def test_a_late_customer_moves_the_orders_of_an_unknown_one(spark, scratch):
         found.append([(r.customer_unique_id, r.monetary_total, r.state_orders_this_month)
                       for r in stored_customer_mart(spark, scratch, "2024-06-30 12:00:00").collect()])
     assert found == [[], [(None, 20.0, None)], [("p1", 20.0, 1)]]
+
+
+def test_stored_rows_are_filtered_before_they_move(spark):
+    stored = spark.range(1000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("order_id"))
+    keys = spark.createDataFrame([("7",), ("7",), (None,), ("x",)], "order_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the tables were too large to send to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _matching(stored, keys, "order_id")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(str(r.order_id) for r in found.collect()) == ["7", "None"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Plans list the last step first.
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
