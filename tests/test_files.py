@@ -31,6 +31,20 @@ def test_merge_keeps_its_bucket_count_and_one_row_per_order(spark, scratch):
     assert rows["o1"] == "shipped"
 
 
+@pytest.mark.parametrize("sent_keys, grouped", [(merge.SENT_KEYS, 3), (0, 42)])
+def test_merge_moves_only_rows_that_a_small_batch_may_replace(spark, scratch, monkeypatch, sent_keys, grouped):
+    import datetime as dt
+    day = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    path, moved, latest = f"{scratch}/orders", [], merge._latest
+    monkeypatch.setattr(merge, "SENT_KEYS", sent_keys)
+    monkeypatch.setattr(merge, "_latest", lambda rows: moved.append(rows.count()) or latest(rows))
+    merge.merge_order_batch(spark, path, _orders(spark, *((f"o{i}", "created", day[0]) for i in range(40))), 1)
+    merge.merge_order_batch(spark, path, _orders(spark, ("o1", "shipped", day[1]), ("o40", "created", day[1])))
+    rows = sorted((r.order_id, r.order_status) for r in merge.read_current_orders(spark, path).collect())
+    assert rows == sorted((f"o{i}", "shipped" if i == 1 else "created") for i in range(41))
+    assert moved == [40, 2, grouped]
+
+
 def test_failed_reload_keeps_the_old_rows(spark, scratch):
     spec = BY_NAME["payments"]
     spark.sql(f"DROP TABLE IF EXISTS raw.{spec.table}")
