@@ -36,6 +36,8 @@ from ordermart.session import shuffle_partitions, work_dir
 ORDERS = (1, 0x1E3779B97F4A7C15, 0x5851F42D4C957F2D)
 # Shingle hashes that one range holds on average, and that a task gathers before it deals them out.
 RANGE_HASHES = GATHERED_HASHES = 1 << 19
+# Texts that a task gathers at most, so that two bytes name one of them beside each hash.
+GATHERED_TEXTS = 1 << 16
 # Bytes of text that a word takes at least, on average; only the number of ranges depends on it.
 BYTES_PER_WORD = 6
 # Comparing all texts of different components waits until it takes at most this many pairs for each
@@ -70,7 +72,7 @@ def _spread(rows: DataFrame, words: int, bits: int) -> DataFrame:
         sizes = [len(s) for s in sets]
         hashes = np.concatenate(sets)
         order = np.argsort(hashes)
-        hashes, owners = hashes[order], np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)[order]
+        hashes, owners = hashes[order], np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
         parts, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
         if not len(parts) or parts[0]:
             parts, starts = np.append(np.uint64(0), parts), np.append(0, starts)
@@ -86,7 +88,7 @@ def _spread(rows: DataFrame, words: int, bits: int) -> DataFrame:
             ids.append(name)
             sets.append(shingles(text, words))
             held += len(sets[-1])
-            if held >= GATHERED_HASHES:
+            if held >= GATHERED_HASHES or len(sets) == GATHERED_TEXTS:
                 yield from dealt(first, ids, sets)
                 first, ids, sets, held = None, [], [], 0
         if sets:
@@ -113,7 +115,7 @@ def _count_shared(table: pa.Table) -> pa.Table:
     equal = np.diff(starts, append=len(hashes))
     counts = np.empty(len(hashes), np.uint32)
     counts[order] = np.repeat(equal, equal)
-    owners, shared = _joined_array(table["owners"], np.uint32), counts > 1
+    owners, shared = _joined_array(table["owners"], np.uint16), counts > 1
     ends = np.cumsum([len(data.as_buffer()) // 8 for data in table["hashes"]])
     kept = [slice(a, b) for a, b in zip([0, *ends[:-1]], ends)]
     for name, values in (("hashes", hashes), ("owners", owners), ("counts", counts)):
@@ -131,7 +133,7 @@ def _candidates(percent: int):
     """Put the texts of a batch together again; only those that can have a partner keep shingles."""
     def run(table: pa.Table) -> pa.Table:
         hashes, owners, counts = (_joined_array(table[c], kind) for c, kind in (
-            ("hashes", np.int64), ("owners", np.uint32), ("counts", np.uint32)))
+            ("hashes", np.int64), ("owners", np.uint16), ("counts", np.uint32)))
         names = next(r for r in table.select(["ids", "sizes", "digests"]).to_pylist() if r["ids"] is not None)
         order = np.argsort(owners, kind="stable")
         ends = np.searchsorted(owners[order], np.arange(len(names["ids"])), "right")

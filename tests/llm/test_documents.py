@@ -81,6 +81,14 @@ def test_near_copies_match_all_pairs(docs, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_two_bytes_name_a_text_beside_its_shingles(spark):
+    rows = spark.range(70_000).coalesce(1).selectExpr("id AS row", "id", "CAST(id AS STRING) AS text")
+    found = near_copies._spread(rows, 4, 4).selectExpr(
+        "sum(length(hashes)) AS hashes", "sum(length(owners)) AS owners", "sum(size(ids)) FILTER (WHERE ids IS NOT NULL) "
+        "AS texts", "max(size(ids)) AS most").first()
+    assert tuple(found) == (8 * 70_000, 2 * 70_000, 70_000, 65_536)
+
+
 def test_bpe_equals_the_tokenizers_library(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
