@@ -36,14 +36,15 @@ def replace_raw_table(spark: SparkSession, root: str, spec: DatasetSpec, df: Dat
 
     The rows go to a new folder, in ranges of the layout and sort keys, so a
     key with very many rows fills several files and filters on it skip the
-    rest.  A reload that fails leaves the table as it was.
+    rest.  A reload that fails leaves the table as it was.  Ids are hex
+    text, which zstd stores in about half the space that snappy needs.
     """
     df = df.select(*spec.table_schema().fieldNames())
     keys = [k for k in (spec.layout_key, spec.sort_key) if k]
     if keys:
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     location = f"{table_location(root, 'raw', spec.table)}-{uuid.uuid4().hex}"
-    df.write.parquet(location)
+    df.write.option("compression", "zstd").parquet(location)
     spark.sql(f"ALTER TABLE raw.{spec.table} SET LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE raw.{spec.table}")
 

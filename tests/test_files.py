@@ -60,6 +60,20 @@ def test_failed_reload_keeps_the_old_rows(spark, scratch):
     spark.sql(f"DROP TABLE raw.{spec.table}")
 
 
+def test_raw_tables_store_hex_ids_in_half_their_length(spark, scratch):
+    spec = BY_NAME["payments"]
+    spark.sql(f"DROP TABLE IF EXISTS raw.{spec.table}")
+    catalog.create_layers(spark, scratch, (spec,))
+    rows = spark.range(20000).select(*(
+        F.md5(F.col("id").cast("string")).alias(f.name) if f.name == "order_id" else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in spec.table_schema()))
+    catalog.replace_raw_table(spark, scratch, spec, rows)
+    files = spark.read.format("binaryFile").load(spark.table(f"raw.{spec.table}").inputFiles())
+    assert files.agg(F.sum("length")).first()[0] < 20000 * 32 * 0.75
+    assert spark.table(f"raw.{spec.table}").select("order_id").distinct().count() == 20000
+    spark.sql(f"DROP TABLE raw.{spec.table}")
+
+
 def test_malformed_rows_are_rejected(spark, tmp_path):
     (tmp_path / "a.csv").write_text('h,h,h,h,h\no1,1,x,1,1.5\no2,1,x,1\n"o,3",1,x,1,2,y\no4,1,x,1,10.5d\no5,1,x,1,NaN\n')
     rows = parse_landed(spark, str(tmp_path), BY_NAME["payments"], "2024-01-01 00:00:00").collect()
