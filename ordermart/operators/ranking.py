@@ -149,9 +149,12 @@ def exact_ntiles(df: DataFrame, tiles: int, outputs: Mapping[str, str], group_by
         begun = F.filter(starts, lambda start: start <= own)
         return (1 + F.coalesce(F.size(begun), F.lit(0))).cast("bigint")
 
-    per_group = starts.groupBy(F.lit(0).alias("_all"), *group_by).agg(*[
+    per_group = starts.groupBy(*group_by).agg(*[
         F.collect_list(F.when(F.col("_measure") == i, start)).alias(f"_starts{i}") for i in range(len(outputs))])
-    ranked = df.withColumn("_all", F.lit(0)).join(F.broadcast(per_group), ["_all", *group_by], "left")
+    if group_by:
+        ranked = df.join(F.broadcast(per_group), [*group_by], "left")
+    else:  # One row for all: its values need no join.
+        ranked = df.withColumns({c: per_group.select(c).scalar() for c in per_group.columns})
     for i, (measure, output) in enumerate(outputs.items()):
         ranked = ranked.withColumn(output, bucket(measure, f"_starts{i}"))
-    return ranked.drop("_all", *[f"_starts{i}" for i in range(len(outputs))])
+    return ranked.drop(*[f"_starts{i}" for i in range(len(outputs))])
